@@ -1,9 +1,9 @@
 """Approximate reports: sketch-based distinct counts and a bounded-memory frequent-items summary.
 
-Every row of the input is read (no sampling); only the per-group state is bounded. HyperLogLog++
-keeps a fixed number of registers per group however many sessions it sees, so the exchange after
-the map-side partial aggregate carries one small sketch per group and task instead of one row
-per distinct session.
+Every row of the input is read (no sampling); only the per-group state is bounded. Distinct
+counts use mergeable HyperLogLog sketches (``hll_sketch_agg``): a sketch is exact while small and
+never grows past 2^lgK one-byte registers, so the exchange after the map-side partial aggregate
+carries one compact sketch per group and task instead of one row per distinct session.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ from sessionkit.config import CONVERSION_EVENT, TOP_K
 from sessionkit.functions.columns import utc_date
 from sessionkit.functions.labels import funnel_stage
 
-# Relative standard error of the distinct-count sketches: 0.5%, so the 2% and 5% bounds the
-# reports promise are four and ten standard errors away.
-SKETCH_RSD = 0.005
+# Sketch sizes (log2 of the register count). 2^14 registers give about 0.8% relative standard
+# error, used for per-group reports promised within 5%; 2^16 give about 0.4%, used for single
+# totals promised within 2%.
+GROUP_LG_K = 14
+TOTAL_LG_K = 16
 
 # Items the frequent-items summary tracks per partial aggregate; its count error is at most
 # a few thousandths of all purchase rows.
 TRACKED_ITEMS = 10000
 
 
-def _approx_distinct(col: str):
-    return F.approx_count_distinct(col, SKETCH_RSD).cast("double")
+def _approx_distinct(col, lg_k: int = GROUP_LG_K):
+    col = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_conversion_rate(events: DataFrame) -> DataFrame:
@@ -33,8 +36,7 @@ def approx_conversion_rate(events: DataFrame) -> DataFrame:
     buyers = F.when(F.col("event_type") == CONVERSION_EVENT, F.col("session_id"))
     return events.agg(
         F.try_divide(
-            F.approx_count_distinct(buyers, SKETCH_RSD).cast("double"),
-            F.approx_count_distinct("session_id", SKETCH_RSD).cast("double"),
+            _approx_distinct(buyers, TOTAL_LG_K), _approx_distinct("session_id", TOTAL_LG_K)
         ).alias("conversion_rate")
     ).select(
         F.when(F.col("conversion_rate").isNull(), None)
@@ -74,7 +76,7 @@ def approx_sessions_by_signup_cohort(sessions: DataFrame) -> DataFrame:
 
 def approx_distinct_visitors(staged: DataFrame) -> DataFrame:
     """Approximate number of distinct visitor ids."""
-    return staged.agg(_approx_distinct("visitor_id").alias("visitors_estimate"))
+    return staged.agg(_approx_distinct("visitor_id", TOTAL_LG_K).alias("visitors_estimate"))
 
 
 def approx_top_products(events: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -118,7 +118,7 @@ def write_dim_users(spark: SparkSession, wh: Warehouse, staged: DataFrame, as_of
 
 
 def table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """(table_name, rows) for the five tables the batch writes."""
+    """(table_name, rows) for those of the five batch tables that have been written."""
     readers = {
         "clean_events": wh.read_clean,
         "sessionized_events": wh.read_staging,
@@ -126,12 +126,22 @@ def table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
         "fct_sessions": wh.read_fct_sessions,
         "dim_users": wh.read_dim_users,
     }
+    paths = {
+        "clean_events": wh.clean,
+        "sessionized_events": wh.staging,
+        "fct_events": wh.fct_events,
+        "fct_sessions": wh.fct_sessions,
+        "dim_users": wh.dim_users,
+    }
     parts = [
         readers[name](spark).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         for name in TABLES
+        if path_exists(spark, paths[name])
     ]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, rows bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -159,7 +169,8 @@ def build_marts(
         sessionize_stage(spark, wh, gap_seconds, first_event, slice_seconds)
     if "load_staging" in stages:
         load_staging_stage(spark, wh)
-    staged = stage_events(wh.read_staging(spark))
+    marts = [s for s in ("fct_events", "fct_sessions", "dim_users") if s in stages]
+    staged = stage_events(wh.read_staging(spark)) if marts else None
     if "fct_events" in stages:
         write_fct_events(spark, wh, fct_events(staged), replace="static")
     if "fct_sessions" in stages:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sessionkit.config import DEFAULT_GAP_SECONDS, LOOKBACK_DAYS
 from sessionkit.operators import approx, history, kpis, quality
 from sessionkit.operators.cleaning import clean_events, rejection_summary
-from sessionkit.operators.marts import FCT_EVENTS_SCHEMA, stage_events
+from sessionkit.operators.marts import stage_events
 from sessionkit.operators.sessionize import ISOLATED, MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
 from sessionkit.plans import batch
 from sessionkit.plans.views import publish_insight_views as publish_views
@@ -196,8 +196,7 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def refresh_fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact after run 0 and the ten delivery runs."""
-    wh = delivery_runs(spark, data_dir)
-    return spark.read.schema(FCT_EVENTS_SCHEMA).parquet(wh.fct_events)
+    return delivery_runs(spark, data_dir).read_fct_events(spark)
 
 
 def refresh_fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,13 +82,14 @@ class Warehouse:
         return spark.read.schema(CLEAN_SCHEMA).parquet(self.clean)
 
     def read_export(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(EXPORT_SCHEMA).parquet(self.export)
+        return spark.read.schema(EXPORT_SCHEMA).parquet(self.export).select(*EXPORT_SCHEMA.fieldNames())
 
     def read_staging(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
 
     def read_fct_events(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(FCT_EVENTS_SCHEMA).parquet(self.fct_events)
+        df = spark.read.schema(FCT_EVENTS_SCHEMA).parquet(self.fct_events)
+        return df.select(*FCT_EVENTS_SCHEMA.fieldNames())
 
     def read_fct_sessions(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(FCT_SESSIONS_SCHEMA).parquet(self.fct_sessions)
