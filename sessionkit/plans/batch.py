@@ -30,6 +30,8 @@ from sessionkit.operators.sessionize import ISOLATED, sessionize
 from sessionkit.plans.warehouse import Warehouse
 from sessionkit.sources.catalog import create_event_table, insert_partitions, publish_events
 from sessionkit.sources.files import (
+    by_date,
+    clustered,
     export_sessionized,
     path_exists,
     replace_table_files,
@@ -40,11 +42,6 @@ STAGES = ("clean", "sessionize", "load_staging", "fct_events", "fct_sessions", "
 TABLES = ("clean_events", "sessionized_events", "fct_events", "fct_sessions", "dim_users")
 
 
-def _clustered(df: DataFrame, by: str, cluster_by: Sequence[str]) -> DataFrame:
-    """Rows of one date and visitor together: hash on both, sort within each task."""
-    return df.repartition(by, *cluster_by).sortWithinPartitions(by, *cluster_by)
-
-
 def clean_stage(raw: DataFrame, wh: Warehouse) -> None:
     """Write clean events by date (replacing only the dates present) and the quarantine table."""
     write_partitions(clean_events(raw), wh.clean, "event_date")
@@ -80,7 +77,7 @@ def write_fct_events(spark: SparkSession, wh: Warehouse, rows: DataFrame, replac
 
     ``replace="static"`` replaces the whole table, ``"dynamic"`` only the dates in ``rows``.
     """
-    rows = _clustered(rows.select(*FCT_EVENTS_SCHEMA.fieldNames()), "event_date", ["visitor_id"])
+    rows = clustered(rows.select(*FCT_EVENTS_SCHEMA.fieldNames()), "event_date", ["visitor_id"])
     if wh.catalog:
         table = wh.table("marts", "fct_events")
         if replace == "static" or not spark.catalog.tableExists(table):
@@ -95,7 +92,7 @@ def write_fct_events(spark: SparkSession, wh: Warehouse, rows: DataFrame, replac
 
 def write_fct_sessions(spark: SparkSession, wh: Warehouse, staged: DataFrame) -> None:
     """Replace the whole session fact, partitioned by start date: no stale date survives."""
-    rows = fct_sessions(staged)
+    rows = by_date(fct_sessions(staged), "session_start_date")
     if wh.catalog:
         wh.ensure_databases(spark)
         table = wh.table("marts", "fct_sessions")
@@ -190,6 +187,40 @@ def stage_history(
     return stage_events(sessionize(clean, gap_seconds, first_event, slice_seconds))
 
 
+def restage_with_deliveries(
+    staged_history: DataFrame,
+    clean_history: DataFrame,
+    delivered: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    first_event: str = ISOLATED,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    broadcast_limit: int = 2_000_000,
+) -> DataFrame:
+    """Staged rows of ``clean_history`` plus ``delivered``, re-tagging only touched visitors.
+
+    A visitor without delivered rows has the same history, hence the same session tags, as in
+    ``staged_history`` (the staged form of ``clean_history``); only visitors with delivered rows
+    are sessionized again, over their whole history. The result equals restaging everything.
+    A filter on ``event_date`` applied to the result reaches the untouched side's scan, so a
+    lookback run reads only its window's date folders of the stored history.
+
+    The touched-visitor list is broadcast when it has at most ``broadcast_limit`` ids (counted
+    first); otherwise the joins shuffle on the visitor and adaptive execution splits a skewed
+    visitor's partition.
+    """
+    touched = delivered.select("visitorid").distinct()
+    if touched.count() <= broadcast_limit:
+        touched = F.broadcast(touched)
+    untouched = staged_history.join(
+        touched.withColumnRenamed("visitorid", "visitor_id"), "visitor_id", "left_anti"
+    )
+    history = clean_history.join(touched, "visitorid", "left_semi").unionByName(
+        delivered.select(*clean_history.columns)
+    )
+    retagged = stage_history(history, gap_seconds, first_event, slice_seconds)
+    return untouched.select(*retagged.columns).unionByName(retagged)
+
+
 def refresh_fct_events(
     spark: SparkSession,
     staged: DataFrame,

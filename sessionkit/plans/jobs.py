@@ -162,10 +162,17 @@ def _clean_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_history_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw events plus every delivery, sessionized and staged as one history."""
+    """Clean raw events plus every delivery, sessionized and staged as one history.
+
+    Only visitors with delivered rows are sessionized again; the others keep the tags the batch
+    stored for the raw history, which are the same.
+    """
     wh = marts(spark, data_dir)
-    history = wh.read_clean(spark).unionByName(_clean_drops(spark, data_dir).drop("drop_seq"))
-    return batch.stage_history(history)
+    return batch.restage_with_deliveries(
+        stage_events(wh.read_staging(spark)),
+        wh.read_clean(spark),
+        _clean_drops(spark, data_dir).drop("drop_seq"),
+    )
 
 
 def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -182,11 +189,12 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = marts(spark, data_dir)
     target = Warehouse(new_run_dir(spark, "delivery-runs"), catalog=False)
     clean_history = wh.read_clean(spark)
+    staged_history = stage_events(wh.read_staging(spark))
     clean_drops = _clean_drops(spark, data_dir)
-    batch.refresh_fct_events(spark, batch.stage_history(clean_history), target, as_of=None)
+    batch.refresh_fct_events(spark, staged_history, target, as_of=None)
     for row in manifest(spark, data_dir).orderBy("drop_seq").collect():
         delivered = clean_drops.where(F.col("drop_seq") <= row["drop_seq"]).drop("drop_seq")
-        staged = batch.stage_history(clean_history.unionByName(delivered))
+        staged = batch.restage_with_deliveries(staged_history, clean_history, delivered)
         as_of = row["delivered_at"].date()
         batch.refresh_fct_events(spark, staged, target, as_of=as_of, lookback_days=LOOKBACK_DAYS)
     with _lock:

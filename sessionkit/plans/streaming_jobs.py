@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sessionkit.operators import history
 from sessionkit.operators.kpis import label_funnel
-from sessionkit.operators.marts import STAGING_SCHEMA
+from sessionkit.operators.marts import STAGING_SCHEMA, stage_events
 from sessionkit.operators.sessionize import SESSIONIZED_COLUMNS
 from sessionkit.plans import batch, jobs
 from sessionkit.plans.warehouse import CLEAN_SCHEMA, Warehouse
@@ -117,7 +117,8 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
     root = new_run_dir(spark, "stream-deliveries")
     target = Warehouse(root, catalog=False)
     clean_history = wh.read_clean(spark)
-    batch.refresh_fct_events(spark, batch.stage_history(clean_history), target, as_of=None)
+    staged_history = stage_events(wh.read_staging(spark))
+    batch.refresh_fct_events(spark, staged_history, target, as_of=None)
     delivered_path = f"{root}/delivered"
     manifest = jobs.manifest(spark, data_dir)
 
@@ -125,7 +126,7 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
         delivered = spark.read.schema(DELIVERED_SCHEMA).parquet(delivered_path)
         rows = delivered.where(F.col("drop_seq") <= drop_seq).select(*CLEAN_SCHEMA.fieldNames())
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
-        staged = batch.stage_history(clean_history.unionByName(rows))
+        staged = batch.restage_with_deliveries(staged_history, clean_history, rows)
         batch.refresh_fct_events(spark, staged, target, as_of=as_of)
 
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")

@@ -8,12 +8,25 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def write_partitions(df: DataFrame, path: str, by: str = "event_date") -> None:
+def by_date(df: DataFrame, by: str = "event_date") -> DataFrame:
+    """Gather each date's rows into few tasks before a partitioned write.
+
+    Rows that come out of a shuffle on another key hold every date in every task, which would
+    write one small file per task and date. The rebalance hint lets adaptive execution group the
+    rows by date, splitting a large date and packing small ones, so each date is written as a
+    few files of a reasonable size.
+    """
+    return df.hint("rebalance", by)
+
+
+def write_partitions(df: DataFrame, path: str, by: str = "event_date", compact: bool = False) -> None:
     """Write Snappy Parquet partitioned by ``by``, replacing only the partitions present in ``df``.
 
     Other dates under ``path`` stay as they are. The per-write option is used, so the session's
-    own overwrite mode does not matter.
+    own overwrite mode does not matter. ``compact`` groups rows by date first (see ``by_date``).
     """
+    if compact:
+        df = by_date(df, by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -37,18 +50,26 @@ def export_sessionized(df: DataFrame, path: str) -> None:
     ``event_date`` stays inside the files for readers that ignore folder names; only the dates
     present in ``df`` are replaced.
     """
-    write_partitions(df.withColumn("event_date_part", F.col("event_date")), path, "event_date_part")
+    write_partitions(
+        df.withColumn("event_date_part", F.col("event_date")), path, "event_date_part", compact=True
+    )
 
 
-def write_clustered(df: DataFrame, path: str, by: str = "event_date", cluster_by=("visitor_id",)) -> None:
-    """Write by date, with each visitor's rows kept together inside a date's files.
+def clustered(df: DataFrame, by: str, cluster_by=("visitor_id",), split_by: str = "event_time") -> DataFrame:
+    """Rows of one date and visitor together, in few files per date.
 
-    Rows are hash-partitioned on the date and cluster columns and sorted within each task, so a
-    date's folder holds files whose rows are grouped by visitor. Hashing on the visitor too keeps
-    one large date from landing in a single task.
+    Range partitioning on (date, visitor, time) gives each task a contiguous slice of dates and
+    visitors, so a date is written as a handful of files instead of one per task, and sorting
+    within the task keeps each visitor's rows together. The time key lets the range bounds split
+    even one very active visitor's day across tasks.
     """
-    clustered = df.repartition(by, *cluster_by).sortWithinPartitions(by, *cluster_by)
-    write_partitions(clustered, path, by)
+    keys = [by, *cluster_by, split_by]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_clustered(df: DataFrame, path: str, by: str = "event_date", cluster_by=("visitor_id",)) -> None:
+    """Write by date with each visitor's rows kept together inside a date's files."""
+    write_partitions(clustered(df, by, cluster_by), path, by)
 
 
 def read_events(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -6,10 +6,12 @@ watermark closes it, so sessions still open when the input pauses would never be
 operator keeps each visitor's open sessions in the state store instead and, per micro-batch,
 emits the current version of every session the batch touched:
 
-* the state of one visitor is a handful of open sessions (first/last second, first/last event
-  time, counts), never its events, so a crawler's state stays small;
-* merging is vectorized over the visitor's sessions and new events (sort, running maximum of the
-  session ends, split where the next start lies more than ``gap`` past it);
+* state keys are hash buckets of visitors; a key holds its visitors' open sessions (first/last
+  second, first/last event time, counts), never their events, so a crawler's state stays small
+  and a micro-batch makes at most one Python call per bucket;
+* merging is vectorized over all of a bucket's sessions and new events (sort by visitor and
+  time, running maximum of the session ends, split at a new visitor or where the next start lies
+  more than ``gap`` past it);
 * sessions that can no longer grow (their end plus the gap is behind the watermark) leave the
   state; rows more than the watermark delay behind the newest event may be dropped.
 
@@ -42,20 +44,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_WATERMARK = "5 days"
 
 _FIELDS = ("start_s", "end_s", "lo_ms", "hi_ms", "n", "views", "carts", "txns")
-STATE_DDL = ", ".join(f"{f} array<bigint>" for f in _FIELDS)
+STATE_DDL = "visitors array<string>, " + ", ".join(f"{f} array<bigint>" for f in _FIELDS)
 VERSION_DDL = (
     "visitorid string, start_s bigint, end_s bigint, lo_ms bigint, hi_ms bigint, "
     "n bigint, views bigint, carts bigint, txns bigint"
 )
 
+# Visitors are grouped into this many state keys. Each key holds the open sessions of its
+# visitors, so a micro-batch makes at most this many Python calls however many visitors are active.
+DEFAULT_KEY_BUCKETS = 1024
 
-def _merge_sessions(cols: dict[str, np.ndarray], gap: int) -> dict[str, np.ndarray]:
-    """Merge intervals (``start_s``..``end_s`` plus counters) into sessions, with numpy only."""
-    order = np.lexsort((cols["end_s"], cols["start_s"]))
+# Seconds are shifted to be positive and stacked per visitor, so one running maximum over the
+# sorted rows restarts at every visitor (2^37 s covers years back to 1; 2^40 spaces visitors).
+_SHIFT = 1 << 37
+_STACK = 1 << 40
+
+
+def _merge_sessions(visitors: np.ndarray, cols: dict[str, np.ndarray], gap: int):
+    """Merge each visitor's intervals into sessions, for all visitors at once, with numpy only.
+
+    Returns the visitor of each session and the session columns (plus ``new``: how many new
+    events the session absorbed).
+    """
+    codes, uniques = pd.factorize(visitors, sort=False)
+    codes = codes.astype(np.int64)
+    start = codes * _STACK + cols["start_s"] + _SHIFT
+    end = codes * _STACK + cols["end_s"] + _SHIFT
+    order = np.lexsort((end, start))
+    start, end = start[order], end[order]
+    running = np.maximum.accumulate(end)
+    heads = np.concatenate([[0], np.flatnonzero(start[1:] - running[:-1] > gap) + 1])
     c = {k: v[order] for k, v in cols.items()}
-    running = np.maximum.accumulate(c["end_s"])
-    split = c["start_s"][1:] - running[:-1] > gap
-    heads = np.concatenate([[0], np.flatnonzero(split) + 1])
     out = {
         "start_s": c["start_s"][heads],
         "end_s": np.maximum.reduceat(c["end_s"], heads),
@@ -64,23 +83,25 @@ def _merge_sessions(cols: dict[str, np.ndarray], gap: int) -> dict[str, np.ndarr
     }
     for f in ("n", "views", "carts", "txns", "new"):
         out[f] = np.add.reduceat(c[f], heads)
-    return out
+    return uniques[codes[order][heads]], out
 
 
 def _session_updates(gap: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (visitor,) = key
         watermark_s = state.getCurrentWatermarkMs() // 1000
-        parts = []
+        visitor_parts, parts = [], []
         if state.exists:
-            stored = {f: np.asarray(v, dtype=np.int64) for f, v in zip(_FIELDS, state.get)}
-            stored["new"] = np.zeros(len(stored["start_s"]), dtype=np.int64)
+            stored_visitors, *stored_cols = state.get
+            stored = {f: np.asarray(v, dtype=np.int64) for f, v in zip(_FIELDS, stored_cols)}
+            stored["new"] = np.zeros(len(stored_visitors), dtype=np.int64)
+            visitor_parts.append(np.asarray(stored_visitors, dtype=object))
             parts.append(stored)
         if not state.hasTimedOut:
             for rows in batches:
                 ts = rows["event_ts"].to_numpy(np.int64)
                 ms = rows["ms"].to_numpy(np.int64)
                 event = rows["event"].to_numpy()
+                visitor_parts.append(rows["visitorid"].to_numpy(dtype=object))
                 parts.append(
                     {
                         "start_s": ts,
@@ -94,27 +115,35 @@ def _session_updates(gap: int):
                         "new": np.ones(len(ts), dtype=np.int64),
                     }
                 )
-        if not parts or sum(len(p["start_s"]) for p in parts) == 0:
+        visitors = np.concatenate(visitor_parts) if visitor_parts else np.array([], dtype=object)
+        if len(visitors) == 0:
             state.remove()
             return
         cols = {f: np.concatenate([p[f] for p in parts]) for f in (*_FIELDS, "new")}
-        sessions = _merge_sessions(cols, gap)
+        owner, sessions = _merge_sessions(visitors, cols, gap)
         touched = sessions["new"] > 0
         if touched.any():
             out = pd.DataFrame({f: sessions[f][touched] for f in _FIELDS})
-            out.insert(0, "visitorid", visitor)
+            out.insert(0, "visitorid", owner[touched])
             yield out
         still_open = sessions["end_s"] + gap >= watermark_s
         if not still_open.any():
             state.remove()
             return
-        state.update(tuple(sessions[f][still_open].tolist() for f in _FIELDS))
+        state.update(
+            (owner[still_open].tolist(), *[sessions[f][still_open].tolist() for f in _FIELDS])
+        )
         state.setTimeoutTimestamp(int(sessions["end_s"][still_open].max() + gap + 1) * 1000)
 
     return update
 
 
-def session_versions(raw: DataFrame, gap: int = DEFAULT_GAP_SECONDS, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def session_versions(
+    raw: DataFrame,
+    gap: int = DEFAULT_GAP_SECONDS,
+    watermark: str = DEFAULT_WATERMARK,
+    key_buckets: int = DEFAULT_KEY_BUCKETS,
+) -> DataFrame:
     """Streaming DataFrame of session versions (one row per session touched per batch)."""
     events = (
         clean_events(raw)
@@ -124,10 +153,11 @@ def session_versions(raw: DataFrame, gap: int = DEFAULT_GAP_SECONDS, watermark:
             "event_time",
             F.unix_seconds("event_time").alias("event_ts"),
             F.unix_millis("event_time").alias("ms"),
+            F.pmod(F.xxhash64("visitorid"), F.lit(key_buckets)).alias("state_key"),
         )
         .withWatermark("event_time", watermark)
     )
-    return events.groupBy("visitorid").applyInPandasWithState(
+    return events.groupBy("state_key").applyInPandasWithState(
         _session_updates(gap),
         VERSION_DDL,
         STATE_DDL,
