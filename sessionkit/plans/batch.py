@@ -9,9 +9,10 @@ first stage: nothing is appended, so nothing is duplicated.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.config import DEFAULT_GAP_SECONDS, DEFAULT_SLICE_SECONDS, LOOKBACK_DAYS
@@ -38,14 +39,29 @@ from sessionkit.sources.files import (
     write_partitions,
 )
 
+log = logging.getLogger(__name__)
+
 STAGES = ("clean", "sessionize", "load_staging", "fct_events", "fct_sessions", "dim_users")
 TABLES = ("clean_events", "sessionized_events", "fct_events", "fct_sessions", "dim_users")
 
 
-def clean_stage(raw: DataFrame, wh: Warehouse) -> None:
-    """Write clean events by date (replacing only the dates present) and the quarantine table."""
+def clean_stage(raw: DataFrame, wh: Warehouse) -> dict[str, int]:
+    """Write clean events by date (replacing only the dates present) and the quarantine table.
+
+    Returns the rejected-row counts by reason (``missing_field``, ``bad_timestamp``), gathered by
+    an observation while the quarantine is written, so counting costs no extra pass.
+    """
     write_partitions(clean_events(raw), wh.clean, "event_date")
-    replace_table_files(rejected_events(raw), wh.quarantine)
+    seen = Observation("rejected")
+    rejected = rejected_events(raw).observe(
+        seen,
+        F.count_if(F.col("reason") == "missing_field").alias("missing_field"),
+        F.count_if(F.col("reason") == "bad_timestamp").alias("bad_timestamp"),
+    )
+    replace_table_files(rejected, wh.quarantine)
+    counts = {k: int(v) for k, v in seen.get.items()}
+    log.info("cleaning rejected %s", counts)
+    return counts
 
 
 def sessionize_stage(
