@@ -384,6 +384,34 @@ PUBLISH_INSIGHT_VIEWS = f"""
                      (SELECT count(*) FROM ({KPI_SESSIONS_BY_SIGNUP_COHORT}))
     UNION ALL SELECT 'kpi_daily_sessions', (SELECT count(*) FROM ({KPI_DAILY_SESSIONS}))"""
 
+# Stream sessions over the whole log read at once: the merged rule, keyed by visitor. (Rows more
+# than the watermark delay behind earlier rows may be ignored by a stream read in many batches.)
+STREAM_SESSIONS = f"""
+    SELECT visitorid, min(event_time) AS session_start, max(event_time) AS session_end,
+           count(*) AS event_count, bool_or(event = 'view') AS with_view,
+           bool_or(event = 'addtocart') AS with_cart, bool_or(event = 'transaction') AS with_txn
+    FROM ({SESSIONIZE_MERGED}) GROUP BY visitorid, session_id"""
+
+STREAM_SESSION_WINDOWS = f"""
+    SELECT visitorid, session_start, session_end, event_count FROM ({STREAM_SESSIONS})"""
+
+STREAM_DAILY_SESSIONS = f"""
+    SELECT CAST(session_start AS DATE) AS session_date, count(*) AS sessions
+    FROM ({STREAM_SESSIONS}) GROUP BY 1"""
+
+STREAM_CONVERSION_RATE = f"""
+    SELECT CASE WHEN count(*) = 0 THEN NULL
+                ELSE CAST(count_if(with_txn) AS DOUBLE) / count(*) END AS conversion_rate
+    FROM ({STREAM_SESSIONS})"""
+
+STREAM_FUNNEL_SUMMARY = f"""
+    SELECT l.event_type, l.display_name,
+           CAST(CASE l.event_type WHEN 'view' THEN count_if(s.with_view)
+                                  WHEN 'addtocart' THEN count_if(s.with_cart)
+                                  ELSE count_if(s.with_txn) END AS BIGINT) AS sessions
+    FROM ({EVENT_TYPE_LOOKUP}) l LEFT JOIN ({STREAM_SESSIONS}) s ON true
+    GROUP BY l.event_type, l.display_name"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_clickstream": CLEAN_CLICKSTREAM,
