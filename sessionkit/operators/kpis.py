@@ -278,3 +278,41 @@ def session_mode_counts(sessionized: DataFrame, mode: str) -> DataFrame:
         F.col("seen_cart").cast("long").alias("with_cart"),
         F.col("seen_txn").cast("long").alias("with_purchase"),
     )
+
+
+# Upper bounds (inclusive) and labels of the session-size buckets; None is open-ended.
+EVENT_COUNT_BUCKETS = ((1, "1"), (3, "2-3"), (10, "4-10"), (100, "11-100"), (None, "101+"))
+# Upper bounds (exclusive, in milliseconds) and labels of the session-duration buckets.
+DURATION_BUCKETS = ((1, "0s"), (60_000, "<1m"), (600_000, "1-10m"), (3_600_000, "10-60m"), (None, "1h+"))
+
+
+def _bucket(value, bounds, inclusive: bool):
+    expr, order = None, None
+    for rank, (bound, label) in enumerate(bounds):
+        if bound is None:
+            expr, order = expr.otherwise(F.lit(label)), order.otherwise(F.lit(rank))
+            break
+        cond = value <= bound if inclusive else value < bound
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+        order = (F.when if order is None else order.when)(cond, F.lit(rank))
+    return expr, order
+
+
+def session_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Sessions of the session fact by event-count bucket and duration bucket.
+
+    Duration is the time from the first to the last event. Rows are ordered from the smallest
+    buckets up; empty bucket pairs have no row.
+    """
+    duration = F.unix_millis("session_end_time") - F.unix_millis("session_start_time")
+    size, size_rank = _bucket(F.col("event_count"), EVENT_COUNT_BUCKETS, inclusive=True)
+    length, length_rank = _bucket(duration, DURATION_BUCKETS, inclusive=False)
+    return (
+        sessions.groupBy(
+            size.alias("events_bucket"), length.alias("duration_bucket"),
+            size_rank.alias("_s"), length_rank.alias("_d"),
+        )
+        .agg(F.count(F.lit(1)).alias("sessions"))
+        .orderBy("_s", "_d")
+        .drop("_s", "_d")
+    )

@@ -56,6 +56,7 @@ def drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries (drop_seq, delivered_at), one row each."""
     return read_table(spark, data_dir, "drop_manifest").select(
         F.col("drop_seq").cast("long"), F.col("delivered_at").cast("timestamp")
     )
@@ -271,49 +272,60 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions (distinct ids) with at least one purchase row, over the event fact."""
     return kpis.kpi_conversion_rate(_events(spark, data_dir))
 
 
 def kpi_conversion_rate_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate when each visitor's first event joins the following session."""
     return kpis.kpi_conversion_rate(sessionize_merged(spark, data_dir), event_col="event")
 
 
 def kpi_dropoff_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions reaching each non-empty funnel stage, ordered by stage."""
     return kpis.kpi_dropoff_funnel(_events(spark, data_dir))
 
 
 def kpi_funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled sessions reaching view, cart and purchase; always three rows."""
     return kpis.kpi_funnel_summary(_events(spark, data_dir))
 
 
 def kpi_event_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows per known event type with labels, ordered by date and label."""
     return kpis.kpi_event_volume_by_type(_events(spark, data_dir))
 
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items with the most purchase rows, in rank order."""
     return kpis.kpi_top_products(_events(spark, data_dir))
 
 
 def product_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog names (item_id, product_name), ids unique."""
     return read_table(spark, data_dir, "product_catalog").select(
         F.col("item_id").cast("string"), F.col("product_name").cast("string")
     )
 
 
 def kpi_top_products_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten items with catalog names, 'Unknown Product' when unnamed."""
     top = kpis.kpi_top_products(_events(spark, data_dir))
     return kpis.kpi_top_products_named(top, product_catalog_names(spark, data_dir))
 
 
 def kpi_sessions_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per start day and signup month (month of the visitor's first session)."""
     return kpis.kpi_sessions_by_signup_cohort(_sessions(spark, data_dir))
 
 
 def kpi_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per start day."""
     return kpis.kpi_daily_sessions(_sessions(spark, data_dir))
 
 
 def kpi_daily_active_sessions_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions active on each day between their start and end dates."""
     return kpis.kpi_daily_active_sessions_touch(_sessions(spark, data_dir))
 
 
@@ -340,18 +352,27 @@ def filter_signup_cohorts(
 
 
 def session_stage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, 0/1 flags for a view, a cart addition and a purchase."""
     return kpis.session_stage_flags(_events(spark, data_dir))
 
 
 def product_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows per item for every purchased item (NULL item is one group)."""
     return kpis.product_purchase_counts(_events(spark, data_dir))
 
 
 def visitor_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's first session start and signup month."""
     return kpis.first_session(_sessions(spark, data_dir))
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by event-count and duration bucket, to see how the gap shapes sessions."""
+    return kpis.session_length_distribution(_sessions(spark, data_dir))
+
+
 def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids shared by several visitors, with the number of visitors."""
     return kpis.session_id_collisions(_sessions(spark, data_dir))
 
 
@@ -424,24 +445,30 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate from distinct-count sketches (within 5%)."""
     return approx.approx_conversion_rate(_events(spark, data_dir))
 
 
 def approx_dropoff_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel stage reach from distinct-count sketches (each within 5%)."""
     return approx.approx_dropoff_funnel(_events(spark, data_dir))
 
 
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions from distinct-count sketches (each within 5%)."""
     return approx.approx_daily_sessions(_sessions(spark, data_dir))
 
 
 def approx_sessions_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort sessions with exact cohorts and sketch counts (each within 5%)."""
     return approx.approx_sessions_by_signup_cohort(_sessions(spark, data_dir))
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors from a distinct-count sketch (within 2%)."""
     return approx.approx_distinct_visitors(stage_events(marts(spark, data_dir).read_staging(spark)))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most purchased items from a bounded frequent-items summary."""
     return approx.approx_top_products(_events(spark, data_dir))

@@ -229,6 +229,17 @@ FILTER_SIGNUP_COHORTS = f"""
     WHERE signup_month IN ('2025-03', '2025-05')
       AND session_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"""
 
+SESSION_LENGTH_DISTRIBUTION = f"""
+    SELECT CASE WHEN event_count <= 1 THEN '1' WHEN event_count <= 3 THEN '2-3'
+                WHEN event_count <= 10 THEN '4-10' WHEN event_count <= 100 THEN '11-100'
+                ELSE '101+' END AS events_bucket,
+           CASE WHEN ms < 1 THEN '0s' WHEN ms < 60000 THEN '<1m' WHEN ms < 600000 THEN '1-10m'
+                WHEN ms < 3600000 THEN '10-60m' ELSE '1h+' END AS duration_bucket,
+           count(*) AS sessions
+    FROM (SELECT event_count, epoch_ms(session_end_time) - epoch_ms(session_start_time) AS ms
+          FROM ({FCT_SESSIONS}))
+    GROUP BY 1, 2"""
+
 SESSION_ID_COLLISIONS = f"""
     SELECT session_id, count(DISTINCT visitor_id) AS visitors
     FROM ({FCT_SESSIONS}) GROUP BY session_id HAVING count(DISTINCT visitor_id) > 1"""
@@ -450,6 +461,7 @@ REFERENCE_SQL = {
     "product_purchase_counts": PRODUCT_PURCHASE_COUNTS,
     "visitor_first_session": VISITOR_FIRST_SESSION,
     "session_id_collisions": SESSION_ID_COLLISIONS,
+    "session_length_distribution": SESSION_LENGTH_DISTRIBUTION,
     "session_mode_summary": SESSION_MODE_SUMMARY,
     "session_count_by_gap": SESSION_COUNT_BY_GAP,
 }

@@ -40,12 +40,14 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily event volume per known type, kept current by a stateful streaming count."""
     root = new_run_dir(spark, "stream-volume")
     run_to_end(aggregates.start_event_volume(_raw(spark, data_dir), f"{root}/report", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/report").orderBy("event_date", "display_name")
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most purchased items, kept current by a stateful streaming count."""
     root = new_run_dir(spark, "stream-top")
     run_to_end(aggregates.start_top_products(_raw(spark, data_dir), f"{root}/report", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/report").orderBy(
@@ -54,6 +56,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final stream sessions: run the stateful session stream, then compact its versions."""
     root = new_run_dir(spark, "stream-sessions")
     run_to_end(sessions.start_session_stream(_raw(spark, data_dir), f"{root}/versions", f"{root}/_checkpoint"))
     versions = spark.read.parquet(f"{root}/versions")
@@ -66,6 +69,7 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream sessions per start day."""
     return (
         _stream_sessions(spark, data_dir)
         .groupBy(F.to_date("session_start").alias("session_date"))
@@ -74,12 +78,14 @@ def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stream sessions with a purchase."""
     return _stream_sessions(spark, data_dir).agg(
         F.try_divide(F.sum("with_txn").cast("double"), F.count(F.lit(1)).cast("double")).alias("conversion_rate")
     )
 
 
 def stream_funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled stream sessions reaching view, cart and purchase; three rows."""
     sums = _stream_sessions(spark, data_dir).agg(
         *[
             F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(e)
