@@ -2,7 +2,7 @@
 
 Isolated session ids are ordinals over a visitor's whole history, so one late row can renumber
 every later session of its visitor. Each micro-batch therefore stores its clean rows, re-tags the
-full history of the visitors it touched, and replaces the dates those visitors occupy. Every step
+full history of the visitors it touched, and replaces the dates whose rows changed. Every step
 is keyed by the batch id or by date, so a replayed batch rewrites the same folders and never
 duplicates rows.
 """
@@ -33,28 +33,29 @@ def _store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 def restate_sessions(
     spark: SparkSession, clean_store: str, table_path: str, batch_id: int
 ) -> None:
-    """Re-tag the visitors seen in ``batch_id`` and replace every date they occupy.
+    """Re-tag the visitors seen in ``batch_id`` and replace the dates whose rows changed.
 
-    The new content of a replaced date is the re-tagged rows of the touched visitors plus the
-    stored rows of everyone else; it is checkpointed to the shared folder before the write so the
+    Only dates holding a new row, or a row whose tags a late row changed, are rewritten: new rows
+    usually land on the latest dates and a late row renumbers only its visitor's later sessions,
+    so a very active visitor present in every batch does not force a rewrite of all its dates.
+    A rewritten date gets the re-tagged rows of the touched visitors plus the stored rows of
+    everyone else; that content is checkpointed to the shared folder before the write, so the
     write never reads the folder it replaces.
     """
     history = spark.read.parquet(clean_store)
     touched = history.where(F.col("batch_id") == batch_id).select("visitorid").distinct()
     retagged = sessionize(
         history.join(touched, "visitorid", "left_semi").select(*CLEAN_SCHEMA.fieldNames())
-    )
-    dates = retagged.select("event_date").distinct()
-    if path_exists(spark, table_path):
-        kept = (
-            spark.read.schema(STAGING_SCHEMA).parquet(table_path)
-            .join(dates, "event_date", "left_semi")
-            .join(touched, "visitorid", "left_anti")
-            .select(*SESSIONIZED_COLUMNS)
-        )
-        content = kept.unionByName(retagged.select(*SESSIONIZED_COLUMNS)).checkpoint(eager=True)
-    else:
-        content = retagged.select(*SESSIONIZED_COLUMNS)
+    ).select(*SESSIONIZED_COLUMNS)
+    if not path_exists(spark, table_path):
+        write_partitions(retagged, table_path, "event_date")
+        return
+    stored = spark.read.schema(STAGING_SCHEMA).parquet(table_path).select(*SESSIONIZED_COLUMNS)
+    changed = retagged.exceptAll(stored.join(touched, "visitorid", "left_semi"))
+    # At most one row per calendar day of the history: bounded by time, safe to broadcast.
+    dates = F.broadcast(changed.select("event_date").distinct())
+    kept = stored.join(dates, "event_date", "left_semi").join(touched, "visitorid", "left_anti")
+    content = kept.unionByName(retagged.join(dates, "event_date", "left_semi")).checkpoint(eager=True)
     write_partitions(content, table_path, "event_date")
 
 
