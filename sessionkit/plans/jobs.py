@@ -114,9 +114,15 @@ def sessionize_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Content of the typed staging table after loading the export."""
+    """Content of the typed staging table after loading the export.
+
+    The table (``staging.sessionized_events``) is attached to this build's folder; the rows are
+    read from that folder directly, so the result cannot change if another build later re-points
+    the shared table name.
+    """
     wh = marts(spark, data_dir)
-    return spark.table(wh.table("staging", "sessionized_events"))
+    wh.attach(spark)
+    return wh.read_staging(spark)
 
 
 def load_event_partitions(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
@@ -139,7 +145,9 @@ def load_event_partitions(spark: SparkSession, data_dir: str, dates=None) -> Dat
 def stage_sessionized_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table under warehouse column names, registered as stg_sessionized_events."""
     wh = marts(spark, data_dir)
-    return register_staging_view(spark, wh)
+    wh.attach(spark)
+    register_staging_view(spark, wh)
+    return stage_events(wh.read_staging(spark))
 
 
 # ---------------------------------------------------------------- marts and incremental runs
@@ -419,7 +427,9 @@ def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_insight_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view and nine insight views; rows each view returns."""
     catalog = f"{data_dir.rstrip('/')}/product_catalog.parquet"
-    return publish_views(spark, marts(spark, data_dir), catalog)
+    wh = marts(spark, data_dir)
+    wh.attach(spark)
+    return publish_views(spark, wh, catalog)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

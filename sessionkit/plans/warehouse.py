@@ -77,6 +77,37 @@ class Warehouse:
             db = self.table(layer, "x").split(".")[0]
             ensure_database(spark, db, f"{self.root}/{layer}.db")
 
+    def attach(self, spark: SparkSession) -> None:
+        """Point the catalog tables at this warehouse's folders (for SQL users and views).
+
+        Another build may have re-pointed the shared names; the tables are external, so
+        re-creating them moves no data, and their date partitions are recovered from the folders.
+        """
+        if not self.catalog:
+            return
+        self.ensure_databases(spark)
+        tables = (
+            ("staging", "sessionized_events", self.staging, STAGING_SCHEMA, "event_date"),
+            ("marts", "fct_events", self.fct_events, FCT_EVENTS_SCHEMA, "event_date"),
+            ("marts", "fct_sessions", self.fct_sessions, FCT_SESSIONS_SCHEMA, "session_start_date"),
+            ("marts", "dim_users", self.dim_users, None, None),
+        )
+        for layer, name, location, schema, part in tables:
+            table = self.table(layer, name)
+            if spark.catalog.tableExists(table):
+                current = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+                if current is not None and current["data_type"].rstrip("/").endswith(location.split(":", 1)[-1].rstrip("/")):
+                    continue
+                spark.sql(f"DROP TABLE {table}")
+            if schema is None:
+                spark.sql(f"CREATE TABLE {table} ({DIM_USERS_DDL}) USING parquet LOCATION '{location}'")
+            else:
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                spark.sql(
+                    f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{location}'"
+                )
+                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
     # Readers with declared schemas, so partition columns keep their types.
     def read_clean(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(CLEAN_SCHEMA).parquet(self.clean)
