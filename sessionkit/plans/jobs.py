@@ -133,13 +133,11 @@ def load_event_partitions(spark: SparkSession, data_dir: str, dates=None) -> Dat
     table = target.table("staging", "sessionized_events")
     create_event_table(spark, table, wh.read_staging(spark).schema, target.staging, "event_date")
     loaded = load_partitions(spark, wh.read_export(spark), table, dates)
-    # The audit is one number; it travels to the driver and back as a literal.
+    # The audit is one row per loaded date plus one total, taken now so later loads into the
+    # same table name cannot change it.
     total = audit_load(spark, table).first()["table_rows"]
-    return loaded.select(
-        "event_date",
-        F.col("rows").cast("long").alias("rows"),
-        F.lit(total).cast("long").alias("table_rows"),
-    )
+    per_date = [(r["event_date"], r["rows"], total) for r in loaded.collect()]
+    return spark.createDataFrame(per_date, "event_date date, rows bigint, table_rows bigint")
 
 
 def stage_sessionized_events(spark: SparkSession, data_dir: str) -> DataFrame:
