@@ -129,6 +129,17 @@ def _session_id(visitor: Column, number: Column) -> Column:
     return F.concat_ws("_", visitor, number.cast("string"))
 
 
+def flag_session_start(df: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``new_session``: 1 when ``event_ts - prev_event_ts`` exceeds the gap, 0 otherwise, NULL
+    when there is no previous event (the comparison is strict and in whole seconds)."""
+    return df.withColumn("new_session", _gap_flag(F.col("event_ts"), F.col("prev_event_ts"), gap_seconds))
+
+
+def assign_session_id(df: DataFrame, visitor: str = "visitorid") -> DataFrame:
+    """``session_id``: ``<visitor>_<session_number>``, or the bare visitor when the number is NULL."""
+    return df.withColumn("session_id", _session_id(F.col(visitor), F.col("session_number")))
+
+
 def _mode_tags(gap: int, mode: str) -> tuple[Column, Column]:
     """(new_session, session_number) of one gap under one first-event rule."""
     flag, num = F.col(f"_flag_{gap}"), F.col(f"_num_{gap}")
@@ -153,16 +164,17 @@ def sessionize(
     """
     tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds)
     new_session, number = _mode_tags(gap_seconds, first_event)
-    out = (
-        tagged.withColumn("new_session", new_session)
-        .withColumn("session_number", number)
-        .withColumn("session_id", _session_id(F.col(visitor), F.col("session_number")))
-    )
-    return out.select(*SESSIONIZED_COLUMNS)
+    out = tagged.withColumn("new_session", new_session).withColumn("session_number", number)
+    return assign_session_id(out, visitor).select(*SESSIONIZED_COLUMNS)
 
 
 def previous_event(clean: DataFrame, visitor: str = "visitorid") -> DataFrame:
-    """``event_ts`` and the visitor's ``prev_event_ts`` (NULL on the first event)."""
+    """``event_ts`` and the visitor's ``prev_event_ts`` (NULL on the first event).
+
+    The running session count over a visitor's history (the session number) has no separate
+    function: ``sessionize`` computes it from the per-slice summary, which keeps a very active
+    visitor off a single task.
+    """
     return sessionize(clean, visitor=visitor).select(
         *clean.columns, "event_ts", "prev_event_ts"
     )

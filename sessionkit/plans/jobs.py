@@ -26,7 +26,7 @@ from sessionkit.plans.views import register_staging_view
 from sessionkit.plans.warehouse import Warehouse
 from sessionkit.session import new_run_dir, use_utc
 from sessionkit.sources.catalog import audit_load, create_event_table, load_partitions
-from sessionkit.sources.files import path_exists
+from sessionkit.sources.files import list_partitions, path_exists
 from sessionkit.sources.raw import read_raw_events, read_table
 
 # Build time of the marts: the end of the history delivered in raw_events.
@@ -132,6 +132,9 @@ def load_event_partitions(spark: SparkSession, data_dir: str, dates=None) -> Dat
     target.ensure_databases(spark)
     table = target.table("staging", "sessionized_events")
     create_event_table(spark, table, wh.read_staging(spark).schema, target.staging, "event_date")
+    if dates is None:
+        # The dates stored under the export: one value per day, read from the folder names.
+        dates = [r[0] for r in list_partitions(spark, wh.export, "event_date_part").collect()]
     loaded = load_partitions(spark, wh.read_export(spark), table, dates)
     # The audit is one row per loaded date plus one total, taken now so later loads into the
     # same table name cannot change it.
