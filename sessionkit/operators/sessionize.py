@@ -26,6 +26,7 @@ its tags. The result equals the single-window definition exactly.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,11 +60,18 @@ def _gap_flag(ts: Column, prev: Column, gap: int) -> Column:
     return ((ts - prev) > F.lit(gap)).cast("long")
 
 
+def _since_seconds(since) -> int:
+    """Epoch seconds of the start (UTC) of a date given as a date or 'YYYY-MM-DD' text."""
+    day = since if isinstance(since, dt.date) else dt.date.fromisoformat(str(since)[:10])
+    return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+
+
 def _tag_columns(
     df: DataFrame,
     gaps: Sequence[int],
     visitor: str,
     slice_seconds: int,
+    since=None,
 ) -> DataFrame:
     """Per-row ingredients of the session tags for each gap (suffix ``_<gap>``).
 
@@ -100,7 +108,10 @@ def _tag_columns(
         cols += [f"_first_{g}", f"_num_{g}"]
     summary = summary.select(*cols)
 
-    # Row pass: in-slice predecessor, and the rows at or before this row's time.
+    # Row pass: in-slice predecessor, and the rows at or before this row's time. A row's pass
+    # depends only on its own slice, so with ``since`` only slices reaching that date are tagged.
+    if since is not None:
+        df = df.where(F.col(slice_col) >= F.lit(_since_seconds(since) // width))
     by = [visitor, slice_col]
     rows_w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_ORDER])
     same_time_w = (
@@ -156,13 +167,19 @@ def sessionize(
     first_event: str = ISOLATED,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     visitor: str = "visitorid",
+    since=None,
 ) -> DataFrame:
     """Tag every clean event with its session; one output row per input row, repeats kept.
 
     Output columns: the eleven sessionized columns (see the module docstring), in order.
     Sessions may cross midnight and have no maximum length.
+
+    ``since`` (a date) restricts the output to the time slices that reach that date, a superset
+    of the rows dated on or after it, still tagged against the whole history. Only the small
+    per-slice summary then reads earlier rows, which is what an incremental run over a lookback
+    window needs.
     """
-    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds)
+    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since)
     new_session, number = _mode_tags(gap_seconds, first_event)
     out = tagged.withColumn("new_session", new_session).withColumn("session_number", number)
     return assign_session_id(out, visitor).select(*SESSIONIZED_COLUMNS)

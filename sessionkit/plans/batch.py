@@ -198,9 +198,16 @@ def stage_history(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     first_event: str = ISOLATED,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    since=None,
 ) -> DataFrame:
-    """Clean events to staged (warehouse-named) sessionized rows, with no write in between."""
-    return stage_events(sessionize(clean, gap_seconds, first_event, slice_seconds))
+    """Clean events to staged (warehouse-named) sessionized rows, with no write in between.
+
+    With ``since`` only rows dated on or after it are returned (tagged against all history).
+    """
+    tagged = sessionize(clean, gap_seconds, first_event, slice_seconds, since=since)
+    if since is not None:
+        tagged = tagged.where(F.col("event_date") >= F.lit(str(since)).cast("date"))
+    return stage_events(tagged)
 
 
 def restage_with_deliveries(
@@ -211,6 +218,7 @@ def restage_with_deliveries(
     first_event: str = ISOLATED,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     broadcast_limit: int = 2_000_000,
+    since=None,
 ) -> DataFrame:
     """Staged rows of ``clean_history`` plus ``delivered``, re-tagging only touched visitors.
 
@@ -223,6 +231,9 @@ def restage_with_deliveries(
     The touched-visitor list is broadcast when it has at most ``broadcast_limit`` ids (counted
     first); otherwise the joins shuffle on the visitor and adaptive execution splits a skewed
     visitor's partition.
+
+    With ``since`` (a date) only rows dated on or after it are returned: the stored side is
+    pruned to those date folders and the re-tagged side tags only those rows.
     """
     touched = delivered.select("visitorid").distinct()
     if touched.count() <= broadcast_limit:
@@ -233,7 +244,9 @@ def restage_with_deliveries(
     history = clean_history.join(touched, "visitorid", "left_semi").unionByName(
         delivered.select(*clean_history.columns)
     )
-    retagged = stage_history(history, gap_seconds, first_event, slice_seconds)
+    retagged = stage_history(history, gap_seconds, first_event, slice_seconds, since=since)
+    if since is not None:
+        untouched = untouched.where(F.col("event_date") >= F.lit(str(since)).cast("date"))
     return untouched.select(*retagged.columns).unionByName(retagged)
 
 

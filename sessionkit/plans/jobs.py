@@ -204,8 +204,9 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     batch.refresh_fct_events(spark, staged_history, target, as_of=None)
     for row in manifest(spark, data_dir).orderBy("drop_seq").collect():
         delivered = clean_drops.where(F.col("drop_seq") <= row["drop_seq"]).drop("drop_seq")
-        staged = batch.restage_with_deliveries(staged_history, clean_history, delivered)
         as_of = row["delivered_at"].date()
+        since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
+        staged = batch.restage_with_deliveries(staged_history, clean_history, delivered, since=since)
         batch.refresh_fct_events(spark, staged, target, as_of=as_of, lookback_days=LOOKBACK_DAYS)
     with _lock:
         _refreshed[key] = target

@@ -8,10 +8,13 @@ job against the same folders resumes from its checkpoint instead of starting ove
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sessionkit.config import LOOKBACK_DAYS
 from sessionkit.operators import history
 from sessionkit.operators.kpis import label_funnel
 from sessionkit.operators.marts import STAGING_SCHEMA, stage_events
@@ -132,7 +135,8 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
         delivered = spark.read.schema(DELIVERED_SCHEMA).parquet(delivered_path)
         rows = delivered.where(F.col("drop_seq") <= drop_seq).select(*CLEAN_SCHEMA.fieldNames())
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
-        staged = batch.restage_with_deliveries(staged_history, clean_history, rows)
+        since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
+        staged = batch.restage_with_deliveries(staged_history, clean_history, rows, since=since)
         batch.refresh_fct_events(spark, staged, target, as_of=as_of)
 
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")

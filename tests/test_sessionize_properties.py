@@ -59,3 +59,23 @@ def test_sliced_equals_one_window(spark, rows, gap, slice_seconds, mode):
     assert got.count() == len(rows)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=events, slice_seconds=st.sampled_from([7, 300]), since_day=st.integers(min_value=0, max_value=2))
+def test_since_keeps_tags_of_later_rows(spark, rows, slice_seconds, since_day):
+    # Made-up events spread over about three days, so a window can cut through them.
+    df = spark.createDataFrame(
+        [(v, ms * 12, e, i, None) for v, ms, e, i in rows],
+        "visitorid string, ms long, event string, itemid string, transactionid string",
+    )
+    clean = df.select(
+        "visitorid", "event", "itemid", "transactionid",
+        F.timestamp_millis("ms").alias("event_time"),
+        F.to_date(F.timestamp_millis("ms")).alias("event_date"),
+    )
+    since = f"1970-01-0{1 + since_day}"
+    late = F.col("event_date") >= F.lit(since).cast("date")
+    got = sessionize(clean, slice_seconds=slice_seconds, since=since).where(late)
+    want = sessionize(clean, slice_seconds=slice_seconds).where(late)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
