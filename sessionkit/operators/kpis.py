@@ -15,9 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionkit.config import CONVERSION_EVENT, EVENT_LABELS, TOP_K, UNKNOWN_PRODUCT
+from sessionkit.config import (
+    CONVERSION_EVENT,
+    DEFAULT_GAP_SECONDS,
+    EVENT_LABELS,
+    TOP_K,
+    UNKNOWN_PRODUCT,
+)
 from sessionkit.functions.columns import utc_date
 from sessionkit.functions.labels import event_type_lookup, funnel_stage
+from sessionkit.operators.sessionize import MODES, session_ids_by_gap
 
 _STAGE_FLAGS = (("view", "seen_view"), ("addtocart", "seen_cart"), ("transaction", "seen_txn"))
 
@@ -253,31 +260,39 @@ def filter_kpi(
     return out
 
 
-def session_mode_counts(sessionized: DataFrame, mode: str) -> DataFrame:
-    """One row: events, visitors, sessions and sessions with a view, cart addition, purchase."""
-    flags = sessionized.groupBy("session_id").agg(
+def session_mode_summary(clean: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Events, visitors, sessions and funnel reach under the isolated and the merged rule.
+
+    Both rules come from one sessionizing pass (one shuffle of the rows); the two per-rule
+    aggregates share it and are joined on the rule name, two rows against two.
+    """
+    ids = session_ids_by_gap(clean, [gap_seconds], MODES, keep=("visitorid", "event"))
+    per_session = ids.groupBy("mode", "session_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.max((F.col("event") == e).cast("int")).alias(f) for e, f in _STAGE_FLAGS],
     )
-    session_counts = flags.agg(
-        F.sum("n").alias("events"),
+    sessions = per_session.groupBy("mode").agg(
+        F.sum("n").cast("long").alias("events"),
         F.count(F.lit(1)).alias("sessions"),
-        *[F.coalesce(F.sum(f), F.lit(0)).alias(f) for _, f in _STAGE_FLAGS],
-    )
-    visitors = sessionized.agg(F.count_distinct("visitorid").alias("visitors"))
-    # Two one-row aggregates combined into one row by a union and a max, not a join.
-    both = session_counts.unionByName(visitors, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ["events", "sessions", "visitors", *[f for _, f in _STAGE_FLAGS]]]
+        *[F.sum(f).cast("long").alias(f) for _, f in _STAGE_FLAGS],
     )
-    return both.select(
-        F.lit(mode).alias("mode"),
-        F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
-        F.col("visitors").cast("long").alias("visitors"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.col("seen_view").cast("long").alias("with_view"),
-        F.col("seen_cart").cast("long").alias("with_cart"),
-        F.col("seen_txn").cast("long").alias("with_purchase"),
+    visitors = ids.groupBy("mode").agg(F.count_distinct("visitorid").alias("visitors"))
+    out = sessions.join(visitors, "mode").select(
+        "mode",
+        "events",
+        F.col("visitors").cast("long"),
+        F.col("sessions").cast("long"),
+        F.col("seen_view").alias("with_view"),
+        F.col("seen_cart").alias("with_cart"),
+        F.col("seen_txn").alias("with_purchase"),
     )
+    if clean.isEmpty():
+        return clean.sparkSession.createDataFrame(
+            [(m, 0, 0, 0, 0, 0, 0) for m in MODES],
+            "mode string, events bigint, visitors bigint, sessions bigint, with_view bigint, "
+            "with_cart bigint, with_purchase bigint",
+        )
+    return out
 
 
 # Upper bounds (inclusive) and labels of the session-size buckets; None is open-ended.

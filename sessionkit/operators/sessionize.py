@@ -203,10 +203,11 @@ def session_ids_by_gap(
     modes: Sequence[str] = MODES,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     visitor: str = "visitorid",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows (gap_seconds, mode, session_id) for every clean row under every gap and rule.
+    """Rows (gap_seconds, mode, session_id, *keep) for every clean row under every gap and rule.
 
-    All gaps share one shuffle and one sort: only the gap comparison differs between them.
+    All gaps and rules share one shuffle and one sort: only the gap comparison differs.
     """
     gaps = list(dict.fromkeys(int(g) for g in gaps))
     tagged = _tag_columns(clean, gaps, visitor, slice_seconds)
@@ -219,6 +220,7 @@ def session_ids_by_gap(
                     F.lit(g).cast("long").alias("gap_seconds"),
                     F.lit(m).alias("mode"),
                     _session_id(F.col(visitor), number).alias("session_id"),
+                    *[F.col(c) for c in keep],
                 )
             )
     return tagged.select(F.inline(F.array(*variants)))

@@ -19,7 +19,7 @@ from sessionkit.config import DEFAULT_GAP_SECONDS, LOOKBACK_DAYS
 from sessionkit.operators import approx, history, kpis, quality
 from sessionkit.operators.cleaning import clean_events, rejection_summary
 from sessionkit.operators.marts import stage_events
-from sessionkit.operators.sessionize import ISOLATED, MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
+from sessionkit.operators.sessionize import MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
 from sessionkit.plans import batch
 from sessionkit.plans.views import publish_insight_views as publish_views
 from sessionkit.plans.views import register_staging_view
@@ -388,10 +388,7 @@ def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, visitors, sessions and funnel reach under the isolated and the merged rule."""
-    clean = marts(spark, data_dir).read_clean(spark)
-    return kpis.session_mode_counts(sessionize(clean, first_event=ISOLATED), ISOLATED).unionByName(
-        kpis.session_mode_counts(sessionize(clean, first_event=MERGED), MERGED)
-    )
+    return kpis.session_mode_summary(marts(spark, data_dir).read_clean(spark))
 
 
 def session_count_by_gap(spark: SparkSession, data_dir: str, gaps=GAP_CHOICES) -> DataFrame:
