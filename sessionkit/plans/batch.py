@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,24 @@ def write_fct_events(spark: SparkSession, wh: Warehouse, rows: DataFrame, replac
     """Write event-fact rows by date, each visitor's rows together within a date.
 
     ``replace="static"`` replaces the whole table, ``"dynamic"`` only the dates in ``rows``.
+
+    The range layout samples its input in a job of its own. An incremental run's rows (a
+    lookback window, re-tagged against the whole history) are therefore kept on the executors
+    for the write, so the sampling and the write do not both recompute them; a full rewrite is
+    not kept, as it is as large as the history.
     """
-    rows = clustered(rows.select(*FCT_EVENTS_SCHEMA.fieldNames()), "event_date", ["visitor_id"])
+    rows = rows.select(*FCT_EVENTS_SCHEMA.fieldNames())
+    kept = None
+    if replace == "dynamic":
+        kept = rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_fct_events(spark, wh, clustered(rows, "event_date", ["visitor_id"]), replace)
+    finally:
+        if kept is not None:
+            kept.unpersist()
+
+
+def _write_fct_events(spark: SparkSession, wh: Warehouse, rows: DataFrame, replace: str) -> None:
     if wh.catalog:
         table = wh.table("marts", "fct_events")
         if replace == "static" or not spark.catalog.tableExists(table):
