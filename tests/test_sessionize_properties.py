@@ -79,3 +79,27 @@ def test_since_keeps_tags_of_later_rows(spark, rows, slice_seconds, since_day):
     got = sessionize(clean, slice_seconds=slice_seconds, since=since).where(late)
     want = sessionize(clean, slice_seconds=slice_seconds).where(late)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(history=events, delivered=events)
+def test_restaging_touched_visitors_equals_full_restage(spark, history, delivered):
+    from sessionkit.operators.marts import stage_events
+    from sessionkit.plans.batch import restage_with_deliveries, stage_history
+
+    def clean_of(rows):
+        df = spark.createDataFrame(
+            [(v, ms, e, i, None) for v, ms, e, i in rows],
+            "visitorid string, ms long, event string, itemid string, transactionid string",
+        )
+        return df.select(
+            "visitorid", "event", "itemid", "transactionid",
+            F.timestamp_millis("ms").alias("event_time"),
+            F.to_date(F.timestamp_millis("ms")).alias("event_date"),
+        )
+
+    base, late = clean_of(history), clean_of(delivered)
+    staged_base = stage_events(sessionize(base))
+    got = restage_with_deliveries(staged_base, base, late)
+    want = stage_history(base.unionByName(late))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
