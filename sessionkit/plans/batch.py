@@ -59,7 +59,8 @@ def clean_stage(raw: DataFrame, wh: Warehouse) -> dict[str, int]:
         F.count_if(F.col("reason") == "missing_field").alias("missing_field"),
         F.count_if(F.col("reason") == "bad_timestamp").alias("bad_timestamp"),
     )
-    replace_table_files(rejected, wh.quarantine)
+    # Rejected rows are few and spread over every scan task; gather them into few files.
+    replace_table_files(rejected.hint("rebalance"), wh.quarantine)
     counts = {k: int(v) for k, v in seen.get.items()}
     log.info("cleaning rejected %s", counts)
     return counts

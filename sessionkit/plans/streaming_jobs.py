@@ -23,6 +23,7 @@ from sessionkit.plans import batch, jobs
 from sessionkit.plans.warehouse import CLEAN_SCHEMA, Warehouse
 from sessionkit.session import new_run_dir, use_utc
 from sessionkit.streaming import aggregates, clean, restate, sessions
+from sessionkit.sources.files import path_exists
 from sessionkit.streaming.sources import drops_stream, raw_stream, run_to_end
 
 DELIVERED_SCHEMA = StructType([*CLEAN_SCHEMA.fields, StructField("drop_seq", LongType())])
@@ -115,7 +116,11 @@ def stream_delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-freshness")
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")
     run_to_end(restate.start_delivery_freshness(drops, f"{root}/newest", f"{root}/_checkpoint"))
-    newest = spark.read.schema("newest timestamp, drop_seq bigint").parquet(f"{root}/newest")
+    newest_ddl = "newest timestamp, drop_seq bigint"
+    if path_exists(spark, f"{root}/newest"):
+        newest = spark.read.schema(newest_ddl).parquet(f"{root}/newest")
+    else:  # no delivered row has survived cleaning
+        newest = spark.createDataFrame([], newest_ddl)
     history_newest = wh.read_clean(spark).agg(F.max("event_time").alias("newest"))
     return history.delivery_freshness(history_newest, newest, jobs.manifest(spark, data_dir))
 
@@ -132,7 +137,10 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
     manifest = jobs.manifest(spark, data_dir)
 
     def run(drop_seq: int) -> None:
-        delivered = spark.read.schema(DELIVERED_SCHEMA).parquet(delivered_path)
+        if path_exists(spark, delivered_path):
+            delivered = spark.read.schema(DELIVERED_SCHEMA).parquet(delivered_path)
+        else:  # no delivered row has survived cleaning so far
+            delivered = spark.createDataFrame([], DELIVERED_SCHEMA)
         rows = delivered.where(F.col("drop_seq") <= drop_seq).select(*CLEAN_SCHEMA.fieldNames())
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)

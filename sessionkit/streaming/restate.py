@@ -42,6 +42,8 @@ def restate_sessions(
     everyone else; that content is checkpointed to the shared folder before the write, so the
     write never reads the folder it replaces.
     """
+    if not path_exists(spark, clean_store):
+        return  # nothing clean has arrived yet
     history = spark.read.parquet(clean_store)
     touched = history.where(F.col("batch_id") == batch_id).select("visitorid").distinct()
     retagged = sessionize(
