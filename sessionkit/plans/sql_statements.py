@@ -423,8 +423,8 @@ STREAM_FUNNEL_SUMMARY = f"""
     FROM ({EVENT_TYPE_LOOKUP}) l LEFT JOIN ({STREAM_SESSIONS}) s ON true
     GROUP BY l.event_type, l.display_name"""
 
-# Query name -> reference SQL.
-REFERENCE_SQL = {
+# Job name -> SQL statement of its result.
+JOB_SQL = {
     "clean_clickstream": CLEAN_CLICKSTREAM,
     "quarantine_rejected_events": QUARANTINE_REJECTED_EVENTS,
     "clean_rejection_summary": CLEAN_REJECTION_SUMMARY,

@@ -8,13 +8,13 @@ import pytest
 from oracle import duckdb_result, rows_of, same_multiset, spark_rows
 
 from sessionkit.plans import jobs
-from sessionkit.plans.reference_sql import REFERENCE_SQL
+from sessionkit.plans.sql_statements import JOB_SQL
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_job_matches_sql(spark, small_dir, name):
     got = spark_rows(getattr(jobs, name)(spark, small_dir))
-    want = rows_of(duckdb_result(small_dir, REFERENCE_SQL[name]))
+    want = rows_of(duckdb_result(small_dir, JOB_SQL[name]))
     ok, why = same_multiset(got, want)
     assert ok, why
 
@@ -29,6 +29,6 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     if not os.path.isdir(odd):
         pytest.skip("no folder of odd rows beside the scale folders")
     got = spark_rows(getattr(jobs, name)(spark, odd))
-    want = rows_of(duckdb_result(odd, REFERENCE_SQL[name]))
+    want = rows_of(duckdb_result(odd, JOB_SQL[name]))
     ok, why = same_multiset(got, want)
     assert ok, why
