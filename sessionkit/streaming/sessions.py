@@ -15,9 +15,12 @@ emits the current version of every session the batch touched:
 * sessions that can no longer grow (their end plus the gap is behind the watermark) leave the
   state; rows more than the watermark delay behind the newest event may be dropped.
 
-Emitted versions go to a table partitioned by batch id, rewritten on replay. A session's versions
-all overlap its final extent, and distinct sessions never overlap, so the final sessions are the
-overlap islands of all versions (``compact_session_versions``).
+A session is emitted with ``closed = true`` once the watermark passes its last event plus the gap:
+30 minutes without events, and no row still allowed to arrive can reach it. Sessions a batch
+changed but that may still grow are emitted with ``closed = false``, so a report taken when the
+input pauses includes them too. Versions go to a table partitioned by batch id, rewritten on
+replay. A session's versions all overlap its final extent, and distinct sessions never overlap,
+so the final sessions are the overlap islands of all versions (``compact_session_versions``).
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ _FIELDS = ("start_s", "end_s", "lo_ms", "hi_ms", "n", "views", "carts", "txns")
 STATE_DDL = "visitors array<string>, " + ", ".join(f"{f} array<bigint>" for f in _FIELDS)
 VERSION_DDL = (
     "visitorid string, start_s bigint, end_s bigint, lo_ms bigint, hi_ms bigint, "
-    "n bigint, views bigint, carts bigint, txns bigint"
+    "n bigint, views bigint, carts bigint, txns bigint, closed boolean"
 )
 
 # Visitors are grouped into this many state keys. Each key holds the open sessions of its
@@ -121,12 +124,15 @@ def _session_updates(gap: int):
             return
         cols = {f: np.concatenate([p[f] for p in parts]) for f in (*_FIELDS, "new")}
         owner, sessions = _merge_sessions(visitors, cols, gap)
-        touched = sessions["new"] > 0
-        if touched.any():
-            out = pd.DataFrame({f: sessions[f][touched] for f in _FIELDS})
-            out.insert(0, "visitorid", owner[touched])
-            yield out
         still_open = sessions["end_s"] + gap >= watermark_s
+        # Emit what this batch changed (open sessions as in-progress versions) and every session
+        # the watermark has closed: no later row can reach it, so its version is final.
+        emit = (sessions["new"] > 0) | ~still_open
+        if emit.any():
+            out = pd.DataFrame({f: sessions[f][emit] for f in _FIELDS})
+            out.insert(0, "visitorid", owner[emit])
+            out["closed"] = ~still_open[emit]
+            yield out
         if not still_open.any():
             state.remove()
             return

@@ -83,9 +83,17 @@ def test_stream_sessions_equal_merged_batch_sessions(spark, small_dir, scratch):
     for upto in (1, 2, 3):
         _feed(pieces, src, upto)
         run_to_end(sessions.start_session_stream(raw_stream(spark, f"{src}/*"), f"{scratch}/versions", f"{scratch}/ck"))
-    got = sessions.compact_session_versions(spark.read.parquet(f"{scratch}/versions")).select(
+    versions = spark.read.parquet(f"{scratch}/versions")
+    got = sessions.compact_session_versions(versions).select(
         "visitorid", "session_start", "session_end", "event_count"
     )
+    # Sessions emitted as closed are final: each equals one of the final sessions.
+    closed = versions.where("closed").select(
+        "visitorid", F.timestamp_millis("lo_ms").alias("session_start"),
+        F.timestamp_millis("hi_ms").alias("session_end"), F.col("n").alias("event_count"),
+    )
+    assert closed.count() > 0
+    assert closed.exceptAll(got).count() == 0
     merged = sessionize(clean_events(raw_rows), first_event=MERGED)
     want = merged.groupBy("visitorid", "session_id").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
