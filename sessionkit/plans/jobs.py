@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.config import DEFAULT_GAP_SECONDS, LOOKBACK_DAYS
-from sessionkit.operators import approx, history, kpis, quality
+from sessionkit.operators import approx, kpis, quality
+from sessionkit.operators import history as history_ops
 from sessionkit.operators.cleaning import clean_events, rejection_summary
 from sessionkit.operators.marts import stage_events
 from sessionkit.operators.sessionize import MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
@@ -402,17 +403,25 @@ def session_count_by_gap(spark: SparkSession, data_dir: str, gaps=GAP_CHOICES) -
 
 
 def late_event_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows whose session the deliveries merge, split or renumber."""
+    """History rows whose session the deliveries merge, split or renumber.
+
+    Only visitors with delivered rows can change: everyone else has the same history, hence the
+    same ids, before and after. Both sides are therefore limited to those visitors, and only
+    their histories are sessionized again.
+    """
     wh = marts(spark, data_dir)
-    before = wh.read_export(spark).select(*SESSIONIZED_COLUMNS)
-    after = sessionize(wh.read_clean(spark).unionByName(_clean_drops(spark, data_dir).drop("drop_seq")))
-    return history.late_event_session_changes(before, after)
+    delivered = _clean_drops(spark, data_dir).drop("drop_seq")
+    touched = delivered.select("visitorid").distinct()
+    before = wh.read_export(spark).select(*SESSIONIZED_COLUMNS).join(touched, "visitorid", "left_semi")
+    history = wh.read_clean(spark).join(touched, "visitorid", "left_semi")
+    after = sessionize(history.unionByName(delivered))
+    return history_ops.late_event_session_changes(before, after)
 
 
 def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, rows the incremental event fact misses or tags with stale session ids."""
     fact = refresh_fct_events(spark, data_dir)
-    return history.fact_drift(fact, full_history_staged(spark, data_dir))
+    return history_ops.fact_drift(fact, full_history_staged(spark, data_dir))
 
 
 def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +429,7 @@ def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = marts(spark, data_dir)
     history_newest = wh.read_clean(spark).agg(F.max("event_time").alias("newest"))
     drops_newest = _clean_drops(spark, data_dir).groupBy("drop_seq").agg(F.max("event_time").alias("newest"))
-    return history.delivery_freshness(history_newest, drops_newest, manifest(spark, data_dir))
+    return history_ops.delivery_freshness(history_newest, drops_newest, manifest(spark, data_dir))
 
 
 def publish_insight_views(spark: SparkSession, data_dir: str) -> DataFrame:
