@@ -20,6 +20,17 @@ EXPORT_SCHEMA = StructType([*STAGING_SCHEMA.fields, StructField("event_date_part
 DIM_USERS_DDL = "visitor_id string, user_key string, created_at timestamp"
 
 
+def _without_scheme(location: str) -> str:
+    """A location without its file-system scheme or trailing slash, for comparing two spellings."""
+    path = location.split(":", 1)[1] if ":" in location.split("/", 1)[0] else location
+    return path.rstrip("/")
+
+
+def _location_of(spark: SparkSession, table: str) -> str | None:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return _without_scheme(row["data_type"]) if row is not None else None
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Table locations below ``root`` and the catalog namespaces that expose them.
@@ -95,8 +106,7 @@ class Warehouse:
         for layer, name, location, schema, part in tables:
             table = self.table(layer, name)
             if spark.catalog.tableExists(table):
-                current = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-                if current is not None and current["data_type"].rstrip("/").endswith(location.split(":", 1)[-1].rstrip("/")):
+                if _location_of(spark, table) == _without_scheme(location):
                     continue
                 spark.sql(f"DROP TABLE {table}")
             if schema is None:
