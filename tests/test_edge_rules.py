@@ -169,3 +169,27 @@ def test_dim_users(spark):
     rows = {r.visitor_id: r.user_key for r in dim.collect()}
     assert set(rows) == {"1", "2", "3", "4", "5"}
     assert rows["1"] == "c4ca4238a0b923820dcc509a6f75849b"
+
+
+def test_time_range_edges(spark, scratch):
+    from sessionkit.sources.files import export_sessionized
+
+    # Made-up rows at the edges of the accepted range, and one millisecond past it.
+    rows = [
+        ("-62135596800000", "1", "view", None, None),
+        ("253402300799999", "1", "view", None, None),
+        ("+1000", "2", "view", None, None),
+        ("253402300800000", "3", "view", None, None),
+        ("1.7e12", "4", "view", None, None),
+        (" 1706742000000", "5", "view", None, None),
+    ]
+    clean = clean_events(edge_raw(spark, rows))
+    export_sessionized(sessionize(clean), f"{scratch}/x")
+    got = spark.read.parquet(f"{scratch}/x").selectExpr(
+        "visitorid", "cast(event_time as string) AS t", "session_id", "cast(event_date as string) AS d"
+    ).orderBy("t").collect()
+    assert [tuple(r) for r in got] == [
+        ("1", "0001-01-01 00:00:00", "1", "0001-01-01"),
+        ("2", "1970-01-01 00:00:01", "2", "1970-01-01"),
+        ("1", "9999-12-31 23:59:59.999", "1_1", "9999-12-31"),
+    ]
