@@ -12,7 +12,7 @@ from sessionkit.operators import kpis, quality
 from sessionkit.operators.cleaning import clean_events, rejected_events, rejection_summary
 from sessionkit.operators.marts import dim_users, fct_events, fct_sessions, recent_events, stage_events
 from sessionkit.operators.sessionize import MERGED, sessionize
-from sessionkit.sources.files import write_partitions
+from sessionkit.sources.files import export_sessionized, write_partitions
 
 
 def _tags(df):
@@ -172,8 +172,6 @@ def test_dim_users(spark):
 
 
 def test_time_range_edges(spark, scratch):
-    from sessionkit.sources.files import export_sessionized
-
     # Made-up rows at the edges of the accepted range, and one millisecond past it.
     rows = [
         ("-62135596800000", "1", "view", None, None),
