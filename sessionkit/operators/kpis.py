@@ -254,9 +254,9 @@ def filter_kpi(
         lo, hi = dates
         out = out.where(F.col(date_col).between(F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date")))
     if labels is not None:
-        out = out.where(F.col(label_col).isin(list(labels))) if labels else out.limit(0)
+        out = out.where(F.col(label_col).isin(list(labels)) if labels else F.lit(False))
     if signup_months is not None:
-        out = out.where(F.col("signup_month").isin(list(signup_months))) if signup_months else out.limit(0)
+        out = out.where(F.col("signup_month").isin(list(signup_months)) if signup_months else F.lit(False))
     return out
 
 

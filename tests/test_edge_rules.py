@@ -191,3 +191,16 @@ def test_time_range_edges(spark, scratch):
         ("2", "1970-01-01 00:00:01", "2", "1970-01-01"),
         ("1", "9999-12-31 23:59:59.999", "1_1", "9999-12-31"),
     ]
+
+
+def test_filters_slice_reports_after_computing_them(spark):
+    staged = _staged(spark)
+    volume = kpis.kpi_event_volume_by_type(fct_events(staged))
+    one_day = kpis.filter_kpi(volume, dates=("2024-02-01", "2024-02-01"), labels=["Page View"])
+    assert [(str(r.event_date), r.event_count) for r in one_day.collect()] == [("2024-02-01", 1)]
+    assert kpis.filter_kpi(volume, labels=[]).count() == 0
+    cohorts = kpis.kpi_sessions_by_signup_cohort(fct_sessions(staged))
+    feb = kpis.filter_kpi(cohorts, dates=("2024-02-01", "2024-02-01"), date_col="session_date",
+                          signup_months=["2024-01"])
+    # Visitor 1's session on 02-01 keeps its January cohort after the date filter.
+    assert [(r.signup_month, r.sessions) for r in feb.collect()] == [("2024-01", 1)]
