@@ -43,6 +43,11 @@ STAGE_RENAMES = {
     "transactionid": "transaction_id",
 }
 
+# Staged rows under warehouse names, in staging order.
+STAGED_SCHEMA = StructType(
+    [StructField(STAGE_RENAMES.get(f.name, f.name), f.dataType) for f in STAGING_SCHEMA.fields]
+)
+
 FCT_EVENTS_COLUMNS = (
     "event_time",
     "event_date",

@@ -19,7 +19,7 @@ from sessionkit.config import DEFAULT_GAP_SECONDS, LOOKBACK_DAYS
 from sessionkit.operators import approx, kpis, quality
 from sessionkit.operators import history as history_ops
 from sessionkit.operators.cleaning import clean_events, rejection_summary
-from sessionkit.operators.marts import stage_events
+from sessionkit.operators.marts import STAGED_SCHEMA, stage_events
 from sessionkit.operators.sessionize import MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
 from sessionkit.plans import batch
 from sessionkit.plans.views import publish_insight_views as publish_views
@@ -27,7 +27,7 @@ from sessionkit.plans.views import register_staging_view
 from sessionkit.plans.warehouse import Warehouse
 from sessionkit.session import new_run_dir, use_utc
 from sessionkit.sources.catalog import audit_load, create_event_table, load_partitions
-from sessionkit.sources.files import list_partitions, path_exists
+from sessionkit.sources.files import list_partitions, path_exists, write_partitions
 from sessionkit.sources.raw import read_raw_events, read_table
 
 # Build time of the marts: the end of the history delivered in raw_events.
@@ -36,9 +36,10 @@ HISTORY_AS_OF = "2025-07-13 00:00:00"
 # Gaps compared when choosing the session gap, in seconds.
 GAP_CHOICES = (300, 900, 1800, 3600, 86400)
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _built: dict[tuple[str, str], Warehouse] = {}
 _refreshed: dict[tuple[str, str], Warehouse] = {}
+_full: dict[tuple[str, str], str] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -176,14 +177,23 @@ def full_history_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw events plus every delivery, sessionized and staged as one history.
 
     Only visitors with delivered rows are sessionized again; the others keep the tags the batch
-    stored for the raw history, which are the same.
+    stored for the raw history, which are the same. The result is stored once per input folder
+    (by date, in the shared folder) and read by every job that needs it.
     """
-    wh = marts(spark, data_dir)
-    return batch.restage_with_deliveries(
-        stage_events(wh.read_staging(spark)),
-        wh.read_clean(spark),
-        _clean_drops(spark, data_dir).drop("drop_seq"),
-    )
+    key = _key(spark, data_dir)
+    with _lock:
+        path = _full.get(key)
+        if path is None or not path_exists(spark, path):
+            wh = marts(spark, data_dir)
+            staged = batch.restage_with_deliveries(
+                stage_events(wh.read_staging(spark)),
+                wh.read_clean(spark),
+                _clean_drops(spark, data_dir).drop("drop_seq"),
+            )
+            path = f"{new_run_dir(spark, 'full-history')}/staged"
+            write_partitions(staged, path, "event_date", compact=True)
+            _full[key] = path
+    return spark.read.schema(STAGED_SCHEMA).parquet(path).select(*STAGED_SCHEMA.fieldNames())
 
 
 def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
