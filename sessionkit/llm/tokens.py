@@ -35,13 +35,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceEncoder(dict):
     """Ids of pieces as little-endian 32-bit bytes, remembered for at most ``capacity`` pieces."""
 
-    def __init__(self, definition: str, capacity: int = 400_000):
+    def __init__(self, definition: str, capacity: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.capacity = capacity
-        self.recent: dict[str, bytes] = {}
+        self.unseen: set[str] = set()
         self.keeps_spaces = self._ids(" a") != self._ids("a")
         self.odd = ODD_KEPT if self.keeps_spaces else ODD_DROPPED
         self.mark = np.array(self._ids(" " + MARK), np.uint32)
@@ -49,27 +49,30 @@ class PieceEncoder(dict):
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, piece: str) -> bytes:
-        return self.recent[piece]
+    def __missing__(self, piece: str) -> str:
+        """An unseen piece stands for itself until it is encoded."""
+        self.unseen.add(piece)
+        return piece
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode unseen pieces, many in one call, and cut the ids where the mark stands."""
         groups = [pieces[i : i + PIECES_PER_CALL] for i in range(0, len(pieces), PIECES_PER_CALL)]
         joined = ["".join(f" {p} {MARK}" for p in g) for g in groups]
-        self.recent = {}
+        recent = {}
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             ends = np.flatnonzero(ids == self.mark[-1]) + 1
             raw, start = ids.tobytes(), 0
             for piece, end in zip(group, ends.tolist(), strict=True):
-                self.recent[piece] = raw[4 * start : 4 * (end - len(self.mark))]
+                recent[piece] = raw[4 * start : 4 * (end - len(self.mark))]
                 start = end
         if len(self) < self.capacity:
-            self.update(self.recent)
+            self.update(recent)
+        return recent
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
@@ -84,10 +87,11 @@ class PieceEncoder(dict):
         heads = [b""] * len(plain)
         if self.keeps_spaces:  # the first piece has no space before it
             heads = self._whole([pieces.pop(0) for pieces in split])
-        unseen = list(set().union(*split).difference(self))
-        self._learn(unseen)
-        for i, head, pieces in zip(plain, heads, split):
-            out[i] = head + b"".join(map(self.__getitem__, pieces))
+        self.unseen = set()
+        found = [list(map(self.__getitem__, pieces)) for pieces in split]
+        recent = self._learn(list(self.unseen))
+        for i, head, ids in zip(plain, heads, found):
+            out[i] = head + b"".join([x if type(x) is bytes else recent[x] for x in ids])
         return out
 
 
