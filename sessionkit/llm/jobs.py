@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.llm import packing, repetition, url_rules, wavelet
+from sessionkit.llm.near_duplicates import near_duplicate_classes
 from sessionkit.llm.tokens import tokenizer_file
-from sessionkit.session import new_run_dir
+from sessionkit.session import new_run_dir, shared_dir
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -22,6 +23,12 @@ URL_RULES = [
 ]
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let checkpoints go to the folder that ``spark.checkpoint.dir`` names."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def text_repetition(spark: SparkSession, data: str) -> DataFrame:
     """Repetition statistics and verdict of every document."""
     docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
@@ -52,3 +59,10 @@ def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
     docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
     packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    use_shared_checkpoints(spark)
+    return near_duplicate_classes(docs).select("doc_id", "class_id")
