@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import packing, repetition, url_rules, wavelet
+from sessionkit.llm import packing, repetition, toxicity, url_rules, wavelet
 from sessionkit.llm.near_duplicates import near_duplicate_classes
 from sessionkit.llm.tokens import tokenizer_file
 from sessionkit.session import new_run_dir, shared_dir
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+TOXIC_SCORE = 0.3
 
 # Host, path and action; the longest that fits a URL wins.
 URL_RULES = [
@@ -66,3 +67,21 @@ def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
     docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
     use_shared_checkpoints(spark)
     return near_duplicate_classes(docs).select("doc_id", "class_id")
+
+
+def training_labels(spark: SparkSession, data: str) -> DataFrame:
+    """Labels that a model may learn from: those of the held-out quarter of ids are left out."""
+    return spark.read.parquet(f"{data}/labels.parquet").where(~held_out("doc_id"))
+
+
+def held_out(doc_id: str) -> Column:
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxic_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Toxicity score of every document, with offending spans, by a model trained on labelled ones."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    model = toxicity.train(*toxicity.labelled_sample(docs, training_labels(spark, data)))
+    scored = toxicity.score_toxicity(docs, model)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"), "offending")
