@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import packing, repetition, toxicity, url_rules, wavelet
+from sessionkit.llm import neighbours, packing, pieces, repetition, toxicity, url_rules, wavelet
 from sessionkit.llm.near_duplicates import near_duplicate_classes
 from sessionkit.llm.tokens import tokenizer_file
 from sessionkit.session import new_run_dir, shared_dir
@@ -85,3 +85,18 @@ def toxic_scores(spark: SparkSession, data: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"), "offending")
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{data}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def piece_ids(spark: SparkSession, data: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    table = pieces.PieceTable.load("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(docs, table), table, text="decoded")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes"))
