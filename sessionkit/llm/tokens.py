@@ -35,7 +35,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceEncoder(dict):
     """Ids of pieces as little-endian 32-bit bytes, remembered for at most ``capacity`` pieces."""
 
-    def __init__(self, definition: str, capacity: int = 1_000_000):
+    def __init__(self, definition: str, capacity: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)

@@ -25,7 +25,7 @@ from sessionkit.llm.near_duplicates import shingles
 PREFIXES = (4, 5, 6)
 SEGMENT_TOKENS = 256
 CHARS_PER_STEP = 3_000_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 EDGE = re.compile(r"^\W+|\W+$")
 SCORE_FIELDS = "score double, offending array<struct<start:int,stop:int>>"
 
@@ -100,19 +100,23 @@ class ToxicityModel:
 
 
 def label_features(texts: list[set[str]], toxic: np.ndarray, parts: dict) -> tuple[list[str], set[str]]:
-    """(features of five or more texts, those that mark toxic tokens); ``parts`` has the words' features."""
-    counts = [Counter(), Counter()]
-    for words, label in zip(texts, toxic):
-        counts[label].update({f for w in words for f in parts[w]})
-    share = toxic.mean()
-    common = [f for f in counts[0].keys() | counts[1].keys() if counts[0][f] + counts[1][f] >= 5]
-    enough = np.log(max(len(common), 1)) + 1
-    marks = set()
-    for f in common:
-        n, t = counts[0][f] + counts[1][f], counts[1][f]
-        surprise = t * np.log(max(t, 1) / (n * share)) + (n - t) * np.log(max(n - t, 1) / (n * (1 - share)))
-        if f and t >= 0.95 * n and surprise >= enough:
-            marks.add(f)
+    """(features of five or more texts, those that mark toxic tokens); ``parts`` has the words' features.
+
+    Whole words are judged first. Beginnings are then judged by the other words that have them, so
+    that one toxic word doesn't mark all words that begin alike.
+    """
+    share, common, marks = toxic.mean(), [], set()
+    for own in (slice(0, 1), slice(1, None)):
+        counts = [Counter(), Counter()]
+        for words, label in zip(texts, toxic):
+            counts[label].update({f for w in words if parts[w][0] not in marks for f in parts[w][own]})
+        often = [f for f in counts[0].keys() | counts[1].keys() if f and counts[0][f] + counts[1][f] >= 5]
+        common += often
+        for f in often:
+            t, n = counts[1][f], counts[0][f] + counts[1][f]
+            surprise = t * np.log(max(t, 1) / (n * share)) + (n - t) * np.log(max(n - t, 1) / (n * (1 - share)))
+            if t >= 0.95 * n and surprise >= np.log(len(often)) + 4:
+                marks.add(f)
     return common, marks
 
 
@@ -148,6 +152,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     used = np.array([i for r in rows for i in r], np.int64)
     marked = np.array([not marks.isdisjoint(parts[w]) for w in words], bool)
+    del parts, names
     sizes = np.array([len(t) for t in split])
     want = (marked[ids] & np.repeat(labels == 1, sizes)).astype(float)
     # Long texts are cut into segments here, only to take fewer steps.
@@ -168,9 +173,12 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     return ToxicityModel(float(bias), moves, {f: float(w) for f, w in zip(common, weight) if abs(w) > 0.1})
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, clean_rows: int = 2000):
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, toxic_rows: int = 1200, clean_rows: int = 2400, most_chars: int = 5000
+) -> tuple[list[str], list[int]]:
     """(texts, labels) of at most so many labelled documents of each kind, picked by a hash of the id.
 
+    Those of over ``most_chars`` characters are left out: short texts show a toxic word's label best.
     Labels that are null are left out; of an id's several labels the highest counts.
     """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
@@ -179,7 +187,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000,
         for label, most in ((1, toxic_rows), (0, clean_rows))
     ]
     few = F.broadcast(picked[0].union(picked[1]))  # bounded by the two limits
-    rows = docs.select("doc_id", "text").join(few, "doc_id").dropna().dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    short = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
+    rows = short.join(few, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return [r.text for r in rows], [r.toxic for r in rows]
 
 
