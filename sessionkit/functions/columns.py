@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sessionkit.config import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS
 
-# Optionally signed base-10 digits, nothing else (no spaces, points, exponents or letters).
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Optionally signed base-10 digits, nothing else (no spaces, line ends, points, exponents or letters).
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def epoch_millis(text: Column) -> Column:

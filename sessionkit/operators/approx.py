@@ -28,7 +28,8 @@ TRACKED_ITEMS = 10000
 
 def _approx_distinct(col, lg_k: int = GROUP_LG_K):
     col = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    # The sketch skips empty strings, and an id can be one: a prefix lets it count.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col), lg_k)).cast("double")
 
 
 def approx_conversion_rate(events: DataFrame) -> DataFrame:

@@ -128,18 +128,23 @@ def session_endpoints(staged: DataFrame) -> DataFrame:
 def fct_sessions(staged: DataFrame) -> DataFrame:
     """Session fact: one row per (session_id, visitor_id).
 
-    Start and end are the least and greatest event time; the count includes repeated rows. The
-    aggregate is partial-then-final, so a long crawler session is reduced map-side before the
-    shuffle and never gathered as rows in one task.
+    Start and end are the least and greatest event time; the count includes repeated rows. Rows are
+    first reduced to one for each session and event type, with plain hash aggregates that combine
+    before the shuffle. Only those few rows are compared as (time, type) pairs, which takes a sort.
     """
-    first = F.min(F.struct("event_time", "event_type"))
-    last = F.max(F.struct("event_time", "event_type"))
+    by_type = staged.groupBy("session_id", "visitor_id", "event_type").agg(
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    first = F.min(F.struct("first_time", "event_type"))
+    last = F.max(F.struct("last_time", "event_type"))
     return (
-        staged.groupBy("session_id", "visitor_id")
+        by_type.groupBy("session_id", "visitor_id")
         .agg(
-            F.min("event_time").alias("session_start_time"),
-            F.max("event_time").alias("session_end_time"),
-            F.count(F.lit(1)).alias("event_count"),
+            F.min("first_time").alias("session_start_time"),
+            F.max("last_time").alias("session_end_time"),
+            F.sum("events").alias("event_count"),
             first.getField("event_type").alias("first_event"),
             last.getField("event_type").alias("last_event"),
         )

@@ -111,7 +111,11 @@ def _tag_columns(
     # Row pass: in-slice predecessor, and the rows at or before this row's time. A row's pass
     # depends only on its own slice, so with ``since`` only slices reaching that date are tagged.
     if since is not None:
-        df = df.where(F.col(slice_col) >= F.lit(_since_seconds(since) // width))
+        first_slice = _since_seconds(since) // width
+        df = df.where(F.col(slice_col) >= F.lit(first_slice))
+        if "event_date" in df.columns:  # the partition column: older date folders are then not read
+            first_day = dt.datetime.fromtimestamp(first_slice * width, dt.timezone.utc).date()
+            df = df.where(F.col("event_date") >= F.lit(first_day))
     by = [visitor, slice_col]
     rows_w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_ORDER])
     same_time_w = (

@@ -149,7 +149,7 @@ def write_dim_users(spark: SparkSession, wh: Warehouse, staged: DataFrame, as_of
 
 
 def table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """(table_name, rows) for those of the five batch tables that have been written."""
+    """(table_name, rows) for those of the five batch tables that have been written, empty ones too."""
     readers = {
         "clean_events": wh.read_clean,
         "sessionized_events": wh.read_staging,
@@ -275,13 +275,15 @@ def refresh_fct_events(
     as_of: dt.date | str | None,
     lookback_days: int = LOOKBACK_DAYS,
     full_refresh: bool = False,
+    complete: bool = True,
 ) -> None:
     """One incremental run of the event fact.
 
     The first run (no table yet), a ``full_refresh`` or ``as_of=None`` writes every date of
     ``staged``; otherwise only dates on or after ``as_of`` minus ``lookback_days`` are replaced
-    and older dates keep what earlier runs wrote. ``staged`` must be the complete restaged
-    history: session ids are ordinals over a visitor's whole history.
+    and older dates keep what earlier runs wrote. Session ids are ordinals over a visitor's whole
+    history, so ``staged`` must be tagged against all of it. With ``complete=False`` it holds only
+    the window's rows: such a run never writes the whole table, and fails if there is none.
     """
     exists = (
         spark.catalog.tableExists(wh.table("marts", "fct_events"))
@@ -290,6 +292,8 @@ def refresh_fct_events(
     )
     rows = fct_events(staged)
     if full_refresh or as_of is None or not exists:
+        if not complete:
+            raise ValueError("rows of a lookback window can't replace the whole event fact")
         write_fct_events(spark, wh, rows, replace="static")
     else:
         write_fct_events(spark, wh, recent_events(rows, as_of, lookback_days), replace="dynamic")

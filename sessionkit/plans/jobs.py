@@ -20,7 +20,7 @@ from sessionkit.operators import approx, kpis, quality
 from sessionkit.operators import history as history_ops
 from sessionkit.operators.cleaning import clean_events, rejection_summary
 from sessionkit.operators.marts import STAGED_SCHEMA, stage_events
-from sessionkit.operators.sessionize import MERGED, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
+from sessionkit.operators.sessionize import MERGED, MODES, SESSIONIZED_COLUMNS, session_ids_by_gap, sessionize
 from sessionkit.plans import batch
 from sessionkit.plans.views import publish_insight_views as publish_views
 from sessionkit.plans.views import register_staging_view
@@ -218,7 +218,7 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
         as_of = row["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
         staged = batch.restage_with_deliveries(staged_history, clean_history, delivered, since=since)
-        batch.refresh_fct_events(spark, staged, target, as_of=as_of, lookback_days=LOOKBACK_DAYS)
+        batch.refresh_fct_events(spark, staged, target, as_of=as_of, lookback_days=LOOKBACK_DAYS, complete=False)
     with _lock:
         _refreshed[key] = target
     return target
@@ -406,10 +406,13 @@ def session_count_by_gap(spark: SparkSession, data_dir: str, gaps=GAP_CHOICES) -
     """Sessions and one-event sessions for each candidate gap under both first-event rules."""
     ids = session_ids_by_gap(marts(spark, data_dir).read_clean(spark), gaps)
     per_session = ids.groupBy("gap_seconds", "mode", "session_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_session.groupBy("gap_seconds", "mode").agg(
+    counts = per_session.groupBy("gap_seconds", "mode").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("n") == 1).cast("long").alias("one_event_sessions"),
     )
+    # Every gap and rule has its row, without any event too.
+    every = spark.createDataFrame([(g, m) for g in dict.fromkeys(gaps) for m in MODES], "gap_seconds bigint, mode string")
+    return every.join(counts, ["gap_seconds", "mode"], "left").fillna(0, ["sessions", "one_event_sessions"])
 
 
 def late_event_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +465,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         wh.read_staging(spark),
         HISTORY_AS_OF,
     )
-    run_at = dt.datetime.fromisoformat(HISTORY_AS_OF).strftime("%Y%m%dT%H%M%S")
+    run_at = dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S.%f")
     result.withColumn("run_at", F.lit(run_at)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("run_at").parquet(wh.quality)

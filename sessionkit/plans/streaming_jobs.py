@@ -26,7 +26,9 @@ from sessionkit.streaming import aggregates, clean, restate, sessions
 from sessionkit.sources.files import path_exists
 from sessionkit.streaming.sources import drops_stream, raw_stream, run_to_end
 
-DELIVERED_SCHEMA = StructType([*CLEAN_SCHEMA.fields, StructField("drop_seq", LongType())])
+DELIVERED_SCHEMA = StructType(
+    [*CLEAN_SCHEMA.fields, StructField("drop_seq", LongType()), StructField("batch_id", LongType())]
+)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def _stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final stream sessions: run the stateful session stream, then compact its versions."""
     root = new_run_dir(spark, "stream-sessions")
     run_to_end(sessions.start_session_stream(_raw(spark, data_dir), f"{root}/versions", f"{root}/_checkpoint"))
-    versions = spark.read.parquet(f"{root}/versions")
+    versions = spark.read.schema(f"{sessions.VERSION_DDL}, batch_id bigint").parquet(f"{root}/versions")
     return sessions.compact_session_versions(versions)
 
 
@@ -116,11 +118,12 @@ def stream_delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-freshness")
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")
     run_to_end(restate.start_delivery_freshness(drops, f"{root}/newest", f"{root}/_checkpoint"))
-    newest_ddl = "newest timestamp, drop_seq bigint"
+    newest_ddl = "newest timestamp, drop_seq bigint, batch_id bigint"
     if path_exists(spark, f"{root}/newest"):
         newest = spark.read.schema(newest_ddl).parquet(f"{root}/newest")
     else:  # no delivered row has survived cleaning
         newest = spark.createDataFrame([], newest_ddl)
+    newest = newest.groupBy("drop_seq").agg(F.max("newest").alias("newest"))
     history_newest = wh.read_clean(spark).agg(F.max("event_time").alias("newest"))
     return history.delivery_freshness(history_newest, newest, jobs.manifest(spark, data_dir))
 
@@ -145,7 +148,7 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
         staged = batch.restage_with_deliveries(staged_history, clean_history, rows, since=since)
-        batch.refresh_fct_events(spark, staged, target, as_of=as_of)
+        batch.refresh_fct_events(spark, staged, target, as_of=as_of, complete=False)
 
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")
     run_to_end(restate.start_delivery_runs(drops, delivered_path, f"{root}/_checkpoint", run))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def by_date(df: DataFrame, by: str = "event_date") -> DataFrame:
@@ -84,12 +83,9 @@ def read_events(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when ``path`` exists, empty tables included; a store that can't be asked raises an error."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
 def list_partitions(spark: SparkSession, path: str, by: str = "event_date_part") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sessionkit.operators.cleaning import clean_events
 from sessionkit.operators.marts import STAGING_SCHEMA
@@ -19,13 +20,16 @@ from sessionkit.operators.sessionize import SESSIONIZED_COLUMNS, sessionize
 from sessionkit.plans.warehouse import CLEAN_SCHEMA
 from sessionkit.sources.files import path_exists, write_partitions
 
+STORE_SCHEMA = StructType([*CLEAN_SCHEMA.fields, StructField("batch_id", LongType())])
 
-def _store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+
+def _store_batch(batch: DataFrame, path: str, batch_id: int, *within: str) -> None:
+    """Store a batch's rows under its id (below the columns ``within``), replacing an earlier try's."""
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*within, "batch_id")
         .parquet(path)
     )
 
@@ -44,7 +48,7 @@ def restate_sessions(
     """
     if not path_exists(spark, clean_store):
         return  # nothing clean has arrived yet
-    history = spark.read.parquet(clean_store)
+    history = spark.read.schema(STORE_SCHEMA).parquet(clean_store)
     touched = history.where(F.col("batch_id") == batch_id).select("visitorid").distinct()
     retagged = sessionize(
         history.join(touched, "visitorid", "left_semi").select(*CLEAN_SCHEMA.fieldNames())
@@ -80,11 +84,11 @@ def start_isolated_sessionizer(
 
 
 def start_delivery_freshness(drops: DataFrame, newest_path: str, checkpoint: str) -> StreamingQuery:
-    """Per delivery, the newest clean event time, stored under ``drop_seq=<k>``."""
+    """Newest clean event time of each delivery's part in each batch, stored under ``drop_seq=<k>``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = clean_events(batch).groupBy("drop_seq").agg(F.max("event_time").alias("newest"))
-        write_partitions(newest, newest_path, "drop_seq")
+        _store_batch(newest, newest_path, batch_id, "drop_seq")
 
     return (
         drops.writeStream.foreachBatch(apply)
@@ -102,7 +106,7 @@ def start_delivery_runs(drops: DataFrame, delivered_path: str, checkpoint: str,
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(clean_events(batch), delivered_path, "drop_seq")
+        _store_batch(clean_events(batch), delivered_path, batch_id, "drop_seq")
         # A batch holds at most a few whole deliveries; only their numbers come to the driver.
         for row in batch.select("drop_seq").distinct().orderBy("drop_seq").collect():
             run(int(row["drop_seq"]))
