@@ -56,14 +56,15 @@ def _band_keys(texts: pa.Array) -> pa.Array:
 
 
 def _shingle_sets(texts: pa.Array) -> pa.Array:
-    """Each text's distinct shingles in order, as 64-bit integers in one binary value."""
-    return pa.array([np.unique(shingles(t)).tobytes() for t in texts.to_pylist()], pa.binary())
+    """Each text's distinct shingles in order, as 32-bit integers in one binary value."""
+    halves = ((shingles(t) >> np.uint64(32)).astype(np.uint32) for t in texts.to_pylist())
+    return pa.array([np.unique(h).tobytes() for h in halves], pa.binary())
 
 
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     found = []
     for a, b in zip(left, right):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+        a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
         both = len(np.intersect1d(a, b, assume_unique=True))
         found.append(both / (len(a) + len(b) - both))
     return pa.array(found, pa.float64())
@@ -145,6 +146,7 @@ def keep_one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Rows without an id or a text are in no one's way: they stay. Of rows that repeat both, one stays.
     """
     classes = near_duplicate_classes(docs, doc_id, text, least)
-    extra = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
-    same = (docs[doc_id] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("text_hash"))
-    return docs.join(extra, same, "left_anti").dropDuplicates([doc_id, text])
+    extra = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
+    keyed = docs.withColumns({"_id": docs[doc_id], "_text": F.xxhash64(docs[text])})
+    # The same keys serve both steps, so the texts are shuffled once.
+    return keyed.join(extra, ["_id", "_text"], "left_anti").dropDuplicates(["_id", "_text"]).select(*docs.columns)
