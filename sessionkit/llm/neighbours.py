@@ -8,7 +8,6 @@ one's. Lists and their queries are cut into parts of bounded size, so that no ta
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 LIST_ROWS, MOST_LISTS = 512, 4096
 COPIES, COPY_RATIO = 4, 1.1
-VISIT_RATIO, VISIT_SHARE = 1.25, 0.4
+VISIT_LISTS, VISIT_RATIO = 32, 1.25  # a query's work stays the same as lists grow in number
 PART_ROWS = 4096
 GRAPH_DEGREE = 16
 
@@ -95,8 +94,8 @@ def lifted(vectors: np.ndarray, largest: float) -> np.ndarray:
 
 def _to_lists(rows: DataFrame, graph: CentroidGraph, largest: float, queries: bool) -> DataFrame:
     """``rows`` (vec_id, vector) once for each posting list they belong to or, as queries, visit."""
-    count = math.ceil(VISIT_SHARE * len(graph.centroids)) if queries else COPIES
-    count, ratio = max(count, COPIES), VISIT_RATIO if queries else COPY_RATIO
+    count = VISIT_LISTS if queries else COPIES
+    ratio = VISIT_RATIO if queries else COPY_RATIO
 
     def spread(batches):
         for batch in batches:
