@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SPACE = "▁"
 SPACES = re.compile(r"\A |  ")  # runs of spaces, with the one put before the text
 WORD = re.compile(r" +[^ ]*|[^ ]+")
 ROWS_PER_STEP = 250
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,20 +158,28 @@ class Lattice:
         return [b"".join([known[w] if w in known else recent[w] for w in words]) for words in split]
 
 
+_lattices: dict[int, Lattice] = {}
+
+
+def worker_lattice(table: PieceTable) -> Lattice:
+    """One lattice for each piece table in a worker process, kept between its tasks."""
+    key = crc32("\n".join(table.pieces).encode())
+    if key not in _lattices:
+        _lattices[key] = Lattice(table)
+    return _lattices[key]
+
+
 def encode_pieces(docs: DataFrame, table: PieceTable, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the piece ids of ``text`` as column ``ids``, replacing one of that name.
 
     The ids are those of the sentencepiece library for a byte-pair model that keeps all white space
     and puts a space before a text. Null and empty texts have none.
     """
-    lattice: list[Lattice] = []
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not lattice:
-            lattice.append(Lattice(table))
-        raw = []
+        lattice, raw = worker_lattice(table), []
         for start in range(0, len(texts), ROWS_PER_STEP):
-            raw += lattice[0].encode(texts[start : start + ROWS_PER_STEP].to_pylist())
+            raw += lattice.encode(texts[start : start + ROWS_PER_STEP].to_pylist())
         ends = np.cumsum([0] + [len(r) // 4 for r in raw]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(raw), "<i4")))
 
@@ -182,7 +191,8 @@ def decode_pieces(rows: DataFrame, table: PieceTable, ids: str = "ids", text: st
     as_bytes = table.as_bytes
 
     def decode(lists: pa.Array) -> pa.Array:
-        joined = (None if x is None else b"".join(map(as_bytes.__getitem__, x)) for x in lists.to_pylist())
+        rows = (row.as_py() for row in lists)  # one at a time: Python integers take much memory
+        joined = (None if x is None else b"".join(map(as_bytes.__getitem__, x)) for x in rows)
         return pa.array([x if x is None else x[1:].decode("utf-8", "replace") for x in joined], pa.string())
 
     return rows.withColumn(text, arrow_udf(decode, "string")(F.col(ids)))
