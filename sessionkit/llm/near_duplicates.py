@@ -1,10 +1,10 @@
 """Classes of near-duplicate texts: banded MinHash candidates, exact checks, connected components.
 
 Rows with the same text are one node from the start, so copies cost no pairs. Nodes that share a band
-of their dart signatures meet in a bucket. There each node is compared with the bucket's hubs, the
-nodes with most company in all their buckets: in a small bucket these are all nodes, in a large one
-the originals that copies derive from. Every candidate pair is checked on its whole shingle sets, and
-connected components of the links are the classes.
+of their dart signatures meet in a bucket. There each node is first compared with the bucket's hub, the
+node with most company in all its buckets: in a large one, an original that copies derive from. Then
+the pairs that are still in different components are compared. Every comparison is of whole shingle
+sets, and connected components of the links are the classes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -21,8 +21,8 @@ from sessionkit.llm.darts import dart_signatures, mix
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5  # at a similarity of 0.8 all but one pair in 20,000 share a band
-HUBS = 16
 TEXTS_PER_STEP = 500
+SKETCH_BITS = 1024
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -56,9 +56,21 @@ def _band_keys(texts: pa.Array) -> pa.Array:
 
 
 def _shingle_sets(texts: pa.Array) -> pa.Array:
-    """Each text's distinct shingles in order, as 32-bit integers in one binary value."""
-    halves = ((shingles(t) >> np.uint64(32)).astype(np.uint32) for t in texts.to_pylist())
-    return pa.array([np.unique(h).tobytes() for h in halves], pa.binary())
+    """Each text's distinct shingles in order, as 32-bit integers in one binary value, their number and a sketch.
+
+    Each shingle flips one of the sketch's bits, so two sketches differ in no more bits than their sets in
+    shingles.
+    """
+    sets = [np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)) for t in texts.to_pylist()]
+    odd = (np.bincount(s % SKETCH_BITS, minlength=SKETCH_BITS) & 1 for s in sets)
+    return pa.StructArray.from_arrays(
+        [
+            pa.array([s.tobytes() for s in sets], pa.binary()),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([np.packbits(bits.astype(bool)).view(np.int64) for bits in odd], pa.list_(pa.int64())),
+        ],
+        names=["set", "size", "sketch"],
+    )
 
 
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -70,37 +82,65 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """(a, b), a < b: pairs of ``nodes`` (node, text) that a bucket brings together."""
+def crowded_buckets(nodes: DataFrame) -> DataFrame:
+    """(key, node, hub): the ``nodes`` (node, text) of every bucket that holds two or more, and its hub."""
     keys = arrow_udf(_band_keys, "array<long>")("text")
     bands = nodes.select("node", F.explode(keys).alias("key")).distinct().checkpoint()
     crowds = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = bands.join(crowds, "key").checkpoint()
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
-    first = Window.partitionBy("key").orderBy(F.desc("company"), "node")
-    hubs = (
-        shared.join(company, "node")
-        .select("key", F.col("node").alias("hub"), "company", "node")
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= HUBS)
-        .select("key", "hub")
-    )
-    met = shared.join(hubs, "key").where("node != hub")
-    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    hubs = shared.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub"))
+    return shared.join(hubs, "key").select("key", "node", F.col("hub.node").alias("hub")).checkpoint()
+
+
+def may_be_similar(least: float) -> Column:
+    """False only for pairs whose sketches differ in more bits than their sets may differ in shingles."""
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("stray_sketch")[i])) for i in range(SKETCH_BITS // 64))
+    return differing <= (F.col("size") + F.col("stray_size")) * ((1 - least) / (1 + least)) + 1e-6
 
 
-def similar_pairs(nodes: DataFrame, least: float) -> DataFrame:
-    """(a, b) of the candidate pairs whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    pairs = candidate_pairs(nodes).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = nodes.join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = texts.select("node", arrow_udf(_shingle_sets, "binary")("text").alias("set")).checkpoint()
+def pairs_apart(buckets: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(a, b): pairs of a bucket that may be similar, are in different components and don't include its hub.
+
+    One node of each such pair is outside the bucket's largest component, so only those nodes meet the
+    others: a large group of copies that its hub has already connected costs nothing here.
+    """
+    placed = buckets.where("node != hub").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("part"))
+    parts = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("size", "part")).alias("top"), F.count("*").alias("n")).where("n > 1")
+    split = placed.join(largest, "key").select("key", "node", "part", F.col("top.part").alias("main"))
+    split = split.join(sets.select("node", "size", "sketch"), "node").checkpoint()
+    strays = split.where("part != main").select("key", *[F.col(c).alias(f"stray_{c}") for c in ("node", "part", "size", "sketch")])
+    strays = strays.withColumnRenamed("stray_node", "stray")
+    apart = F.expr("part != stray_part and (part = main or node < stray)")
+    met = split.join(strays, "key").where(apart & may_be_similar(least))
+    return met.select(F.least("node", "stray").alias("a"), F.greatest("node", "stray").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(a, b) of ``pairs`` whose shingle ``sets`` (node, set) have a Jaccard similarity of ``least`` or more."""
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
     return both.where(arrow_udf(_similarity, "double")("left", "right") >= least).select("a", "b")
 
 
+def linked_texts(nodes: DataFrame, least: float) -> DataFrame:
+    """(node, root) of the ``nodes`` (node, text) that are like others; equal roots are one component.
+
+    Every two nodes that share a bucket are compared, unless comparisons with hubs have connected them
+    or their sketches rule a link out.
+    """
+    buckets = crowded_buckets(nodes)
+    texts = nodes.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    measured = arrow_udf(_shingle_sets, "set binary, size long, sketch array<long>").asNondeterministic()("text")
+    sets = texts.select("node", measured.alias("_")).select("node", "_.*").checkpoint()
+    with_hub = buckets.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    roots = components(similar_pairs(with_hub.distinct().checkpoint(), sets, least))
+    others = similar_pairs(pairs_apart(buckets, roots, sets, least).checkpoint(), sets, least)
+    return components(roots.toDF("a", "b").union(others))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); the root is its component's smallest node.
 
@@ -131,9 +171,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     alone = F.xxhash64(F.lit("no text"), F.monotonically_increasing_id())
     nodes = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("node"), docs[text].alias("text"))
-    links = similar_pairs(nodes.where("text is not null").select("node", "text"), least)
+    linked = linked_texts(nodes.where("text is not null").select("node", "text"), least)
     rows = nodes.select("doc_id", F.when(F.col("text").isNull(), alone).otherwise(F.col("node")).alias("node"))
-    classes = rows.join(components(links), "node", "left").select(
+    classes = rows.join(linked, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("class")
     )
     named = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -5,9 +5,16 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from sessionkit.llm.darts import dart_signatures, mix
-from sessionkit.llm.near_duplicates import components, keep_one_of_each_class, near_duplicate_classes, shingles
+from sessionkit.llm.near_duplicates import (
+    _shingle_sets,
+    components,
+    keep_one_of_each_class,
+    near_duplicate_classes,
+    shingles,
+)
 
 
 def made_up_texts() -> list[str]:
@@ -46,6 +53,28 @@ def test_classes_equal_all_pairs(spark):
     assert kept.columns == docs.columns
 
 
+def test_links_inside_a_crowd_that_no_hub_connects(spark):
+    # Made-up copies of one text: most differ too much from it and from each other, but come in pairs.
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(60):
+        copy = [w if rng.random() > 0.06 else f"n{rng.random()}" for w in words]
+        texts += [" ".join(copy), " ".join(copy[:-3])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_classes(texts)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets():
+    texts = made_up_texts()
+    sets = [np.frombuffer(r["set"], np.uint32) for r in _shingle_sets(pa.array(texts)).to_pylist()]
+    bits = [np.array(r["sketch"], np.int64).view(np.uint8) for r in _shingle_sets(pa.array(texts)).to_pylist()]
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert np.unpackbits(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_odd_rows(spark):
     # Made-up rows: a repeated row, an id with two texts, copies without an id, and no rows.
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other text of this id"), (2, "a b c d e f"), (None, "a b c d e f"), (None, None)]
