@@ -140,7 +140,8 @@ def _tag_columns(
     return tagged
 
 
-def _session_id(visitor: Column, number: Column) -> Column:
+def session_id(visitor: Column, number: Column) -> Column:
+    """``<visitor>_<number>``, or the bare visitor when the number is NULL."""
     return F.concat_ws("_", visitor, number.cast("string"))
 
 
@@ -152,7 +153,7 @@ def flag_session_start(df: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
 
 def assign_session_id(df: DataFrame, visitor: str = "visitorid") -> DataFrame:
     """``session_id``: ``<visitor>_<session_number>``, or the bare visitor when the number is NULL."""
-    return df.withColumn("session_id", _session_id(F.col(visitor), F.col("session_number")))
+    return df.withColumn("session_id", session_id(F.col(visitor), F.col("session_number")))
 
 
 def _mode_tags(gap: int, mode: str) -> tuple[Column, Column]:
@@ -223,7 +224,7 @@ def session_ids_by_gap(
                 F.struct(
                     F.lit(g).cast("long").alias("gap_seconds"),
                     F.lit(m).alias("mode"),
-                    _session_id(F.col(visitor), number).alias("session_id"),
+                    session_id(F.col(visitor), number).alias("session_id"),
                     *[F.col(c) for c in keep],
                 )
             )
