@@ -2,8 +2,9 @@
 
 Centroids are fitted to a bounded sample, with a penalty on large lists. A graph of near centroids,
 small enough for every task's memory, is searched for the lists of a vector. Vectors near a border
-are copied to several lists. A query visits the lists whose distance is within a ratio of the nearest
-one's. Lists and their queries are cut into parts of bounded size, so that no task gets a hot list.
+are copied to several lists. A query visits all lists whose distance is within a ratio of the nearest
+one's, however many they are. Lists and their queries are cut into parts of bounded size, so that no
+task gets a hot list.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 LIST_ROWS, MOST_LISTS = 512, 4096
 COPIES, COPY_RATIO = 4, 1.1
-VISIT_LISTS, VISIT_RATIO = 32, 1.25  # a query's work stays the same as lists grow in number
+VISIT_RATIO = 1.25
 PART_ROWS = 4096
+BATCH_ROWS = 16_384
 GRAPH_DEGREE = 16
 
 
@@ -75,6 +77,11 @@ class CentroidGraph:
         found = np.take_along_axis(found, np.take_along_axis(distance, found, 1).argsort(axis=1), 1)
         return found, np.take_along_axis(distance, found, 1)
 
+    def within(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) of every list whose distance is at most ``ratio`` times that of the row's nearest."""
+        distance = np.sqrt(np.maximum(2 - 2 * vectors @ self.centroids.T, 0))
+        return np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-9)
+
 
 def fit_lists(vectors: DataFrame) -> tuple[CentroidGraph, float]:
     """The graph, fitted to at most ``SAMPLE_ROWS`` rows picked by a hash, and the largest norm."""
@@ -94,8 +101,6 @@ def lifted(vectors: np.ndarray, largest: float) -> np.ndarray:
 
 def _to_lists(rows: DataFrame, graph: CentroidGraph, largest: float, queries: bool) -> DataFrame:
     """``rows`` (vec_id, vector) once for each posting list they belong to or, as queries, visit."""
-    count = VISIT_LISTS if queries else COPIES
-    ratio = VISIT_RATIO if queries else COPY_RATIO
 
     def spread(batches):
         for batch in batches:
@@ -104,12 +109,14 @@ def _to_lists(rows: DataFrame, graph: CentroidGraph, largest: float, queries: bo
                 values = np.stack(part.column("vector").to_numpy(zero_copy_only=False)).astype(float)
                 if queries:
                     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
-                    lists, gaps = graph.search(np.hstack([unit, np.zeros((len(unit), 1))]), count)
+                    row, own = graph.within(np.hstack([unit, np.zeros((len(unit), 1))]), VISIT_RATIO)
                 else:
-                    lists, gaps = graph.search(lifted(values, largest), count)
-                row, place = np.nonzero(gaps <= ratio * gaps[:, :1] + 1e-9)
-                chosen = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(lists[row, place])], names=["vec_id", "vector", "list"])
+                    lists, gaps = graph.search(lifted(values, largest), COPIES)
+                    row, place = np.nonzero(gaps <= COPY_RATIO * gaps[:, :1] + 1e-9)
+                    own = lists[row, place]
+                for at in range(0, len(row), BATCH_ROWS):
+                    chosen = part.take(pa.array(row[at : at + BATCH_ROWS]))
+                    yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(own[at : at + BATCH_ROWS])], names=["vec_id", "vector", "list"])
 
     return rows.mapInArrow(spread, "vec_id long, vector array<double>, list long")
 

@@ -38,6 +38,16 @@ def test_recall_scores_and_ties(spark, monkeypatch):
     assert tied and tied == [7, *range(901, 911)][: len(tied)]
 
 
+def test_recall_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 30)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=24).tolist()) for i in range(6000)]
+    table = spark.createDataFrame(rows, FIELDS)
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 120 = 0"), 10).collect()}
+    want = {(i, j) for i in range(0, 6000, 120) for j, _ in brute(rows, rows[i], 10)}
+    assert len(got) == len(want) and len(got & want) >= 0.98 * len(want)
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]),
