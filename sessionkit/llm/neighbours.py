@@ -122,23 +122,28 @@ def _to_lists(rows: DataFrame, graph: CentroidGraph, largest: float, queries: bo
 
 
 def _best(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best rows of one list part for each query, scored pair by pair in the same order of sums."""
+    """The k best ids of one list part for each query, scored pair by pair in the same order of sums."""
     out = []
     if len(left) and len(right):
+        right = right.sort_values("vec_id")
         ids, vectors = right["vec_id"].to_numpy(), np.stack(right["vector"].to_numpy())
+        firsts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        most = min(k, len(firsts))
         for start in range(0, len(left), 256):
             some = left.iloc[start : start + 256]
             queries = np.stack(some["vector"].to_numpy())
             rough = queries @ vectors.T
             rough[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
-            least = -np.partition(-rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            by_id = np.maximum.reduceat(rough, firsts, axis=1)  # an id takes one place, however often it occurs
+            least = -np.partition(-by_id, most - 1, axis=1)[:, most - 1]
             slack = 1e-9 * np.maximum(1.0, np.abs(least))
             row, at = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
             exact = np.zeros(len(row))
             for d in range(vectors.shape[1]):  # equal vectors get equal scores
                 exact += queries[row, d] * vectors[at, d]
             found = pd.DataFrame({"query_id": some["vec_id"].to_numpy()[row], "vec_id": ids[at], "score": exact})
-            out.append(found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k))
+            found = found.sort_values(["score", "vec_id"], ascending=[False, True]).drop_duplicates(["query_id", "vec_id"])
+            out.append(found.groupby("query_id").head(k))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
@@ -157,6 +162,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     if vectors.isEmpty():
         return vectors.sparkSession.createDataFrame([], fields)
     graph, largest = fit_lists(vectors)
+    vectors, queries = vectors.dropDuplicates(), queries.dropDuplicates()  # equal rows would all go to one part
     postings, visits = (_to_lists(rows, graph, largest, q) for rows, q in ((vectors, False), (queries, True)))
     # A row for each list, of which there are MOST_LISTS at most.
     sizes = [F.broadcast(x.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))) for x, name in ((postings, "parts"), (visits, "blocks"))]

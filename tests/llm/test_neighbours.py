@@ -48,6 +48,23 @@ def test_recall_with_hundreds_of_lists(spark, monkeypatch):
     assert len(got) == len(want) and len(got & want) >= 0.98 * len(want)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rng = np.random.default_rng(9)
+    once = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    close = max(range(1, 60), key=lambda i: np.dot(once[0][1], once[i][1]))
+    other = [(close, [0.99 * x for x in once[close][1]])] * 20  # the same id with other vectors too
+    table = spark.createDataFrame(once + [once[close]] * 30 + [once[0]] * 3 + other, FIELDS)
+    got = neighbours.nearest(table, table.where("vec_id = 0"), 10).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [i for i, _ in brute(once, once[0], 10)]
+
+
+def test_ids_with_many_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *((1, [5.0 + i, 1.0]) for i in range(30)), *((i, [1.0 / i, 1.0]) for i in range(2, 12))]
+    table = spark.createDataFrame(rows, FIELDS)
+    got = neighbours.nearest(table, table.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got][:2] == [(1, 34.0), (2, 0.5)] and [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]),
