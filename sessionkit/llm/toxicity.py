@@ -178,17 +178,17 @@ def labelled_sample(
 ) -> tuple[list[str], list[int]]:
     """(texts, labels) of at most so many labelled documents of each kind, picked by a hash of the id.
 
-    Those of over ``most_chars`` characters are left out: short texts show a toxic word's label best.
-    Labels that are null are left out; of an id's several labels the highest counts.
+    Those of over ``most_chars`` characters are taken, whole and shortest first, only where the others
+    are too few: short texts show a toxic word's label best. Labels that are null are left out; of an
+    id's several labels the highest counts, of its several texts the shortest.
     """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
-    picked = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        for label, most in ((1, toxic_rows), (0, clean_rows))
-    ]
+    texts = docs.select("doc_id", "text", F.length("text").alias("chars")).where("chars is not null")
+    there = texts.groupBy("doc_id").agg(F.min("chars").alias("chars")).join(known, "doc_id")
+    order = [F.greatest("chars", F.lit(most_chars)), F.xxhash64("doc_id"), "doc_id"]
+    picked = [there.where(F.col("toxic") == label).orderBy(*order).limit(most) for label, most in ((1, toxic_rows), (0, clean_rows))]
     few = F.broadcast(picked[0].union(picked[1]))  # bounded by the two limits
-    short = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
-    rows = short.join(few, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    rows = texts.join(few, ["doc_id", "chars"]).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return [r.text for r in rows], [r.toxic for r in rows]
 
 

@@ -55,6 +55,25 @@ def test_held_out_accuracy_and_spans(spark):
     assert score_toxicity(table.limit(0), model).collect() == []
 
 
+def test_sample_is_filled_from_documents_that_are_there(spark):
+    # Made-up texts. Most labels have no document here; most toxic texts are long.
+    texts = [(i, "x" * (9 if i % 5 else 2 if i < 20 else 30 + i)) for i in range(50)] + [(7, "x" * 40), (60, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(3000)], "doc_id long, toxic int")
+    got = labelled_sample(docs, labels, toxic_rows=6, clean_rows=12, most_chars=10)
+    assert sorted(zip(*got)) == sorted([("x" * 9, 0)] * 12 + [("xx", 1)] * 4 + [("x" * 50, 1), ("x" * 55, 1)])
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    rows = [(" ".join(t.split() + [f"w{i}x{j}" for j in range(900)]), y) for i, (t, y) in enumerate(made_up_documents(200, 3))]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
+    model = train(*labelled_sample(docs, labels))
+    insult = spark.createDataFrame([(1, "bo1 zargol3! bo2"), (2, "bo1 bo3 bo2")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(insult, model).collect()}
+    assert scores[1] >= 0.3 > scores[2]
+
+
 def test_nothing_is_toxic_without_labels(spark):
     docs = spark.createDataFrame([(1, "any text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
