@@ -56,18 +56,21 @@ def count_tokens(
     searched = blocks.repartition("file", "block").mapInArrow(search, "file string, ids long, block long, ends array<long>")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("file").orderBy("block")
+    # The scan of a file is one task's work, so its rows are small: the ends themselves stay out of it.
+    last_end = F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)
+    small = searched.select("file", "block", F.size("ends").alias("n_ends"), last_end.alias("last_end"))
     # Where the document that is open at a block's start began, and how many ended before.
-    stitched = searched.select(
-        "ids",
-        "ends",
+    carried = small.select(
         "file",
-        F.coalesce(F.max(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)).over(before) + 1, F.lit(0)).alias("open"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("ended_before"),
+        "block",
+        F.coalesce(F.max("last_end").over(before) + 1, F.lit(0)).alias("open"),
+        F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("ended_before"),
         F.lead("block").over(after).isNull().alias("last"),
     )
+    stitched = searched.join(carried, ["file", "block"])
     # The last block also closes what no end id does, one past the file's end.
-    last_end = F.when(F.size("ends") > 0, F.element_at("ends", -1) + 1).otherwise(F.col("open"))
-    rest = F.when(F.col("last") & (last_end < F.col("ids")), F.array(F.col("ids"))).otherwise(F.array().cast("array<long>"))
+    begun = F.coalesce(last_end + 1, "open")
+    rest = F.when(F.col("last") & (begun < F.col("ids")), F.array(F.col("ids"))).otherwise(F.array().cast("array<long>"))
     all_ends = stitched.withColumn("stops", F.concat("ends", rest))
     starts = F.concat(F.array("open"), F.transform("stops", lambda e: e + 1))
     documents = all_ends.select("file", "ids", "ended_before", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("stops").alias("stop"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -28,3 +29,10 @@ def test_counts_equal_a_loop(spark, scratch):
         np.array(ids, "<u2").tofile(os.path.join(scratch, name))
     got = sorted((r.file[-1], r.document, r.start, r.n_tokens, r.ended) for r in count_tokens(spark, scratch, END, block_bytes=16).collect())
     assert got == sorted((name, *row) for name, ids in files.items() for row in brute(ids))
+
+
+def test_the_scan_of_a_file_carries_no_arrays(spark, scratch, capsys):
+    np.array([1, END] * 50, "<u2").tofile(os.path.join(scratch, "a"))
+    count_tokens(spark, scratch, END, block_bytes=16).explain("formatted")
+    scans = re.findall(r"\(\d+\) Window\n(?:Input|Arguments).*", capsys.readouterr().out)
+    assert scans and not any(re.search(r"\bends#", scan) for scan in scans)
