@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import neighbours, packing, pieces, repetition, toxicity, url_rules, wavelet
+from sessionkit.llm import fill_middle, frames, language_model, neighbours, packing, pieces, repetition, toxicity, url_rules, wavelet
 from sessionkit.llm.near_duplicates import near_duplicate_classes
 from sessionkit.llm.tokens import tokenizer_file
 from sessionkit.session import new_run_dir, shared_dir
@@ -100,3 +100,21 @@ def piece_ids(spark: SparkSession, data: str) -> DataFrame:
     decoded = pieces.decode_pieces(pieces.encode_pieces(docs, table), table, text="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes"))
+
+
+def text_likelihood(spark: SparkSession, data: str) -> DataFrame:
+    """Log10 probability of every document, under word counts and under a neural model, learnt from nine in ten."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = language_model.score_texts(spark, docs, ~apart, new_run_dir(spark, "language-model"))
+    return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])
+
+
+def fill_middle_examples(spark: SparkSession, data: str) -> DataFrame:
+    """Form, cuts and checksums of every document's fill-in-the-middle example, made from its stored frames."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text", fill_middle.holds_mark().alias("holds_mark"))
+    folder = new_run_dir(spark, "framed-texts")
+    frames.compress_text(docs).write.option("compression", "none").parquet(folder)  # frames are compressed already
+    examples = fill_middle.example_digests(fill_middle.fill_middle(spark.read.parquet(folder)))
+    n = F.col("n_chars").alias("n")
+    return examples.select("doc_id", n, "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
