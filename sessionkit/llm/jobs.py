@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import fill_middle, frames, language_model, neighbours, packing, pieces, repetition, toxicity, url_rules, wavelet
+from sessionkit.llm import fill_middle, frames, language_model, lexical_search, neighbours, packing, pieces, repetition, toxicity, url_rules, wavelet
 from sessionkit.llm.near_duplicates import near_duplicate_classes
 from sessionkit.llm.tokens import tokenizer_file
 from sessionkit.session import new_run_dir, shared_dir
@@ -118,3 +118,10 @@ def fill_middle_examples(spark: SparkSession, data: str) -> DataFrame:
     examples = fill_middle.example_digests(fill_middle.fill_middle(spark.read.parquet(folder)))
     n = F.col("n_chars").alias("n")
     return examples.select("doc_id", n, "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def ranked_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(f"{data}/benchmark.parquet").select("item_id", "text")
+    return lexical_search.rank_documents(spark, docs, items, new_run_dir(spark, "ranked-search"))
