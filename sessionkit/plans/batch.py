@@ -29,6 +29,7 @@ from sessionkit.operators.marts import (
     stage_events,
 )
 from sessionkit.operators.sessionize import ISOLATED, sessionize
+from sessionkit.plans.erasure import without_erased
 from sessionkit.plans.warehouse import Warehouse
 from sessionkit.sources.catalog import create_event_table, insert_partitions, publish_events
 from sessionkit.sources.files import (
@@ -49,9 +50,12 @@ TABLES = ("clean_events", "sessionized_events", "fct_events", "fct_sessions", "d
 def clean_stage(raw: DataFrame, wh: Warehouse) -> dict[str, int]:
     """Write clean events by date (replacing only the dates present) and the quarantine table.
 
+    Visitors that were erased from this warehouse are left out of both.
+
     Returns the rejected-row counts by reason (``missing_field``, ``bad_timestamp``), gathered by
     an observation while the quarantine is written, so counting costs no extra pass.
     """
+    raw = without_erased(raw, wh)
     write_partitions(clean_events(raw), wh.clean, "event_date")
     seen = Observation("rejected")
     rejected = rejected_events(raw).observe(

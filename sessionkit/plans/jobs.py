@@ -94,10 +94,7 @@ def clean_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cleaning rejected, with the reason, as stored beside the clean events."""
-    wh = marts(spark, data_dir)
-    return spark.read.schema(
-        "timestamp string, visitorid string, event string, itemid string, transactionid string, reason string"
-    ).parquet(wh.quarantine)
+    return marts(spark, data_dir).read_quarantine(spark)
 
 
 def clean_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

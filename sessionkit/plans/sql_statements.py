@@ -308,21 +308,21 @@ DELIVERY_FRESHNESS = f"""
 
 # Runs 0..10: run k stages raw events plus deliveries 1..k; each date keeps the rows of the last
 # run whose window (on or after the run's date minus two days) included it, else run 0.
-_RUNS = f"""
+DELIVERY_RUNS = f"""
     SELECT 0 AS k, CAST(NULL AS DATE) AS as_of
     UNION ALL SELECT drop_seq, CAST(delivered_at AS DATE) FROM ({_MANIFEST})"""
 
-_RUN_HISTORY = f"""
-    SELECT r.k, h.* FROM ({_RUNS}) r, ({CLEAN}) h
+RUN_HISTORY = f"""
+    SELECT r.k, h.* FROM ({DELIVERY_RUNS}) r, ({CLEAN}) h
     UNION ALL
-    SELECT r.k, d.* EXCLUDE (drop_seq) FROM ({_RUNS}) r JOIN ({CLEAN_DROPS}) d ON d.drop_seq <= r.k"""
+    SELECT r.k, d.* EXCLUDE (drop_seq) FROM ({DELIVERY_RUNS}) r JOIN ({CLEAN_DROPS}) d ON d.drop_seq <= r.k"""
 
 REFRESH_FCT_EVENTS = f"""
-    WITH staged AS ({stage_sql(sessionize_sql(_RUN_HISTORY, part='k'), keep='k, ')}),
+    WITH staged AS ({stage_sql(sessionize_sql(RUN_HISTORY, part='k'), keep='k, ')}),
          last_run AS (
            SELECT d.event_date,
                   coalesce(max(r.k) FILTER (WHERE r.k > 0 AND d.event_date >= r.as_of - 2), 0) AS k
-           FROM (SELECT DISTINCT event_date FROM staged) d, ({_RUNS}) r
+           FROM (SELECT DISTINCT event_date FROM staged) d, ({DELIVERY_RUNS}) r
            GROUP BY d.event_date)
     SELECT s.event_time, s.event_date, s.visitor_id, s.event_type, s.item_id, s.transaction_id,
            s.session_id, s.session_number, s.new_session, s.event_ts, s.prev_event_ts

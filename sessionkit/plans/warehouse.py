@@ -17,6 +17,7 @@ from sessionkit.sources.catalog import ensure_database
 
 CLEAN_SCHEMA = StructType([STAGING_SCHEMA[c] for c in CLEAN_COLUMNS])
 EXPORT_SCHEMA = StructType([*STAGING_SCHEMA.fields, StructField("event_date_part", DateType())])
+QUARANTINE_DDL = "timestamp string, visitorid string, event string, itemid string, transactionid string, reason string"
 DIM_USERS_DDL = "visitor_id string, user_key string, created_at timestamp"
 
 
@@ -77,6 +78,21 @@ class Warehouse:
     def quality(self) -> str:
         return f"{self.root}/quality_results"
 
+    @property
+    def erased(self) -> str:
+        """Ids of visitors that were erased and must not come back."""
+        return f"{self.root}/erased_visitors"
+
+    @property
+    def runs(self) -> str:
+        """The log of applied deliveries."""
+        return f"{self.root}/applied_runs"
+
+    @property
+    def pending(self) -> str:
+        """Rows that are about to replace dates of the staging table, by delivery."""
+        return f"{self.root}/pending"
+
     def table(self, layer: str, name: str) -> str:
         db = {"staging": self.staging_db, "marts": self.marts_db, "insights": self.insights_db}[layer]
         return f"{db}.{name}"
@@ -122,6 +138,9 @@ class Warehouse:
     def read_clean(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(CLEAN_SCHEMA).parquet(self.clean)
 
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(QUARANTINE_DDL).parquet(self.quarantine)
+
     def read_export(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(EXPORT_SCHEMA).parquet(self.export).select(*EXPORT_SCHEMA.fieldNames())
 
