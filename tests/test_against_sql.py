@@ -7,14 +7,20 @@ import os
 import pytest
 from oracle import duckdb_result, rows_of, same_multiset, spark_rows
 
-from sessionkit.plans import jobs
+from sessionkit.plans import insight_jobs, insight_sql, jobs, upkeep_jobs, upkeep_sql
 from sessionkit.plans.sql_statements import JOB_SQL
 
+EVERY_JOB = [
+    (module, name, sql)
+    for module, statements in ((jobs, JOB_SQL), (insight_jobs, insight_sql.JOB_SQL), (upkeep_jobs, upkeep_sql.JOB_SQL))
+    for name, sql in sorted(statements.items())
+]
 
-@pytest.mark.parametrize("name", sorted(JOB_SQL))
-def test_job_matches_sql(spark, small_dir, name):
-    got = spark_rows(getattr(jobs, name)(spark, small_dir))
-    want = rows_of(duckdb_result(small_dir, JOB_SQL[name]))
+
+@pytest.mark.parametrize("module, name, sql", EVERY_JOB, ids=[name for _, name, _ in EVERY_JOB])
+def test_job_matches_sql(spark, small_dir, module, name, sql):
+    got = spark_rows(getattr(module, name)(spark, small_dir))
+    want = rows_of(duckdb_result(small_dir, sql))
     ok, why = same_multiset(got, want)
     assert ok, why
 
