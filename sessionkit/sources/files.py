@@ -89,5 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_partitions(spark: SparkSession, path: str, by: str = "event_date_part") -> DataFrame:
-    """Distinct non-NULL partition values stored under ``path`` (one column, ``by``)."""
-    return spark.read.parquet(path).select(by).dropna().distinct()
+    """Distinct non-NULL dates stored under ``path`` (one column, ``by``), taken from the folder names.
+
+    No data file is opened. An empty or missing table has none.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = []
+    if path_exists(spark, path):
+        store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in store.listStatus(folder) if status.isDirectory()]
+    prefix = f"{by}="
+    dates = [(n[len(prefix):],) for n in names if n.startswith(prefix) and "__HIVE_DEFAULT_PARTITION__" not in n]
+    return spark.createDataFrame(dates, f"{by} string").select(F.col(by).cast("date").alias(by))

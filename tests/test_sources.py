@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from edge_rows import edge_raw
 from pyspark.sql import functions as F
@@ -59,3 +61,14 @@ def test_export_keeps_date_inside_files_and_loads_requested_dates(spark, scratch
     none = load_partitions(spark, export, "test_load.events", ["2030-01-01"])
     assert none.count() == 0
     assert spark.table("test_load.events").where(F.col("event_date") == "2024-01-31").count() == 8
+
+
+def test_dates_come_from_folder_names(spark, scratch):
+    assert list_partitions(spark, f"{scratch}/none").collect() == []
+    export_sessionized(sessionize(clean_events(edge_raw(spark, []))), f"{scratch}/empty")
+    assert list_partitions(spark, f"{scratch}/empty").collect() == []
+    export_sessionized(sessionize(clean_events(edge_raw(spark))), f"{scratch}/export")
+    for file in glob.glob(f"{scratch}/export/*/*.parquet"):  # files that nobody can read
+        with open(file, "w") as f:
+            f.write("not Parquet")
+    assert sorted(str(r[0]) for r in list_partitions(spark, f"{scratch}/export").collect()) == ["2024-01-31", "2024-02-01"]
