@@ -66,12 +66,28 @@ def _since_seconds(since) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
 
 
+def slice_summary(clean: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS, visitor: str = "visitorid") -> DataFrame:
+    """First and last event second of each visitor's time slices, all that later rows need to know of them.
+
+    It can be stored: summaries of two sets of rows are merged by ``merge_slices``.
+    """
+    ts = whole_seconds(F.col("event_time"))
+    slices = F.floor(ts / F.lit(slice_seconds)).cast("long").alias("_slice")
+    return clean.groupBy(visitor, slices).agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"))
+
+
+def merge_slices(summaries: DataFrame, visitor: str = "visitorid") -> DataFrame:
+    """One row per visitor and slice from the summaries of several sets of rows."""
+    return summaries.groupBy(visitor, "_slice").agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
+
+
 def _tag_columns(
     df: DataFrame,
     gaps: Sequence[int],
     visitor: str,
     slice_seconds: int,
     since=None,
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """Per-row ingredients of the session tags for each gap (suffix ``_<gap>``).
 
@@ -85,15 +101,15 @@ def _tag_columns(
     on the visitor's first row) and ``_num_<g>`` (running count of session starts, never NULL).
     """
     width = max(1, min([int(slice_seconds), *[int(g) for g in gaps]]))
+    if slices is not None and width != slice_seconds:
+        raise ValueError(f"stored slices of {slice_seconds} s are wider than the gap")
     slice_col = "_slice"
     df = df.withColumn("event_ts", whole_seconds(F.col("event_time"))).withColumn(
         slice_col, F.floor(F.col("event_ts") / F.lit(width)).cast("long")
     )
 
     # Slice summary: first and last second, then carried across the visitor's slices in order.
-    summary = df.groupBy(visitor, slice_col).agg(
-        F.min("event_ts").alias("_first_ts"), F.max("event_ts").alias("_last_ts")
-    )
+    summary = slice_summary(df, width, visitor) if slices is None else slices
     by_slice = Window.partitionBy(visitor).orderBy(slice_col)
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_prev_last", F.lag("_last_ts").over(by_slice))
@@ -173,6 +189,7 @@ def sessionize(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     visitor: str = "visitorid",
     since=None,
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """Tag every clean event with its session; one output row per input row, repeats kept.
 
@@ -182,9 +199,10 @@ def sessionize(
     ``since`` (a date) restricts the output to the time slices that reach that date, a superset
     of the rows dated on or after it, still tagged against the whole history. Only the small
     per-slice summary then reads earlier rows, which is what an incremental run over a lookback
-    window needs.
+    window needs. With ``slices``, the summary of the whole history (see ``slice_summary``, same
+    ``slice_seconds``), no earlier rows are read at all.
     """
-    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since)
+    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since, slices)
     new_session, number = _mode_tags(gap_seconds, first_event)
     out = tagged.withColumn("new_session", new_session).withColumn("session_number", number)
     return assign_session_id(out, visitor).select(*SESSIONIZED_COLUMNS)

@@ -28,7 +28,7 @@ from sessionkit.operators.marts import (
     recent_events,
     stage_events,
 )
-from sessionkit.operators.sessionize import ISOLATED, sessionize
+from sessionkit.operators.sessionize import ISOLATED, merge_slices, sessionize, slice_summary
 from sessionkit.plans.erasure import without_erased
 from sessionkit.plans.warehouse import Warehouse
 from sessionkit.sources.catalog import create_event_table, insert_partitions, publish_events
@@ -221,12 +221,13 @@ def stage_history(
     first_event: str = ISOLATED,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     since=None,
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """Clean events to staged (warehouse-named) sessionized rows, with no write in between.
 
     With ``since`` only rows dated on or after it are returned (tagged against all history).
     """
-    tagged = sessionize(clean, gap_seconds, first_event, slice_seconds, since=since)
+    tagged = sessionize(clean, gap_seconds, first_event, slice_seconds, since=since, slices=slices)
     if since is not None:
         tagged = tagged.where(F.col("event_date") >= F.lit(str(since)).cast("date"))
     return stage_events(tagged)
@@ -241,6 +242,7 @@ def restage_with_deliveries(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     broadcast_limit: int = 2_000_000,
     since=None,
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """Staged rows of ``clean_history`` plus ``delivered``, re-tagging only touched visitors.
 
@@ -255,7 +257,8 @@ def restage_with_deliveries(
     visitor's partition.
 
     With ``since`` (a date) only rows dated on or after it are returned: the stored side is
-    pruned to those date folders and the re-tagged side tags only those rows.
+    pruned to those date folders and the re-tagged side tags only those rows. With ``slices`` too,
+    the stored slice summary of ``clean_history``, no older event is read on either side.
     """
     touched = delivered.select("visitorid").distinct()
     if touched.count() <= broadcast_limit:
@@ -266,12 +269,21 @@ def restage_with_deliveries(
     history = clean_history.join(touched, "visitorid", "left_semi").unionByName(
         delivered.select(*clean_history.columns)
     )
-    retagged = stage_history(history, gap_seconds, first_event, slice_seconds, since=since)
+    if slices is not None:
+        known = slices.join(touched, "visitorid", "left_semi")
+        slices = merge_slices(known.unionByName(slice_summary(delivered, slice_seconds)))
+    retagged = stage_history(history, gap_seconds, first_event, slice_seconds, since=since, slices=slices)
     if since is not None:
         untouched = untouched.where(F.col("event_date") >= F.lit(str(since)).cast("date"))
     return untouched.select(*retagged.columns).unionByName(retagged)
 
 
+def store_slices(spark: SparkSession, clean_history: DataFrame, path: str) -> DataFrame:
+    """Store the slice summary of a history, for runs that then need none of its events."""
+    replace_table_files(slice_summary(clean_history), path)
+    return spark.read.schema("visitorid string, _slice bigint, _first_ts bigint, _last_ts bigint").parquet(path)
+
+
 def refresh_fct_events(
     spark: SparkSession,
     staged: DataFrame,

@@ -197,7 +197,8 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     """Run 0 on raw events, then one incremental event-fact run per delivery, in order.
 
     Run k restages raw events plus deliveries 1..k and replaces only dates on or after the UTC
-    date of delivery k minus the lookback. The delivery list is the manifest (one row per
+    date of delivery k minus the lookback. Events before that are known by their stored slice
+    summary, so a run doesn't read them. The delivery list is the manifest (one row per
     delivery), the only thing read on the driver.
     """
     key = _key(spark, data_dir)
@@ -210,11 +211,12 @@ def delivery_runs(spark: SparkSession, data_dir: str) -> Warehouse:
     staged_history = stage_events(wh.read_staging(spark))
     clean_drops = _clean_drops(spark, data_dir)
     batch.refresh_fct_events(spark, staged_history, target, as_of=None)
+    slices = batch.store_slices(spark, clean_history, f"{target.root}/slices")
     for row in manifest(spark, data_dir).orderBy("drop_seq").collect():
         delivered = clean_drops.where(F.col("drop_seq") <= row["drop_seq"]).drop("drop_seq")
         as_of = row["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
-        staged = batch.restage_with_deliveries(staged_history, clean_history, delivered, since=since)
+        staged = batch.restage_with_deliveries(staged_history, clean_history, delivered, since=since, slices=slices)
         batch.refresh_fct_events(spark, staged, target, as_of=as_of, lookback_days=LOOKBACK_DAYS, complete=False)
     with _lock:
         _refreshed[key] = target

@@ -136,6 +136,7 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
     clean_history = wh.read_clean(spark)
     staged_history = stage_events(wh.read_staging(spark))
     batch.refresh_fct_events(spark, staged_history, target, as_of=None)
+    slices = batch.store_slices(spark, clean_history, f"{root}/slices")
     delivered_path = f"{root}/delivered"
     manifest = jobs.manifest(spark, data_dir)
 
@@ -147,7 +148,7 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str) -> DataFram
         rows = delivered.where(F.col("drop_seq") <= drop_seq).select(*CLEAN_SCHEMA.fieldNames())
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
-        staged = batch.restage_with_deliveries(staged_history, clean_history, rows, since=since)
+        staged = batch.restage_with_deliveries(staged_history, clean_history, rows, since=since, slices=slices)
         batch.refresh_fct_events(spark, staged, target, as_of=as_of, complete=False)
 
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")

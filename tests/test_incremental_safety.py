@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
+from edge_rows import edge_raw
+from oracle import rows_of, same_multiset
 from pyspark.sql import functions as F
 
 from sessionkit.functions.columns import epoch_millis
@@ -75,3 +78,20 @@ def test_reports_on_an_empty_log(spark, scratch):
     jobs.run_quality_checks(spark, scratch)
     jobs.run_quality_checks(spark, scratch)
     assert spark.read.parquet(jobs.marts(spark, scratch).quality).select("run_at").distinct().count() == 2
+
+
+def test_run_with_stored_slices_reads_no_older_events(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh", catalog=False)
+    batch.build_marts(spark, edge_raw(spark), wh, "2024-02-02 00:00:00")
+    staged, clean = stage_events(wh.read_staging(spark)), wh.read_clean(spark)
+    # Made-up late rows for visitors with events in January.
+    rows = [("1706744700000", "1", "view", "10", None), ("1706749260000", "4", "view", "10", None)]
+    late = clean_events(edge_raw(spark, rows))
+    want = rows_of(batch.restage_with_deliveries(staged, clean, late, since="2024-02-01").toPandas())
+    slices = batch.store_slices(spark, clean, f"{scratch}/slices")
+    for file in glob.glob(f"{wh.root}/**/event_date=2024-01-31/*.parquet", recursive=True):  # files that nobody can read
+        with open(file, "w") as f:
+            f.write("not Parquet")
+    got = batch.restage_with_deliveries(staged, clean, late, since="2024-02-01", slices=slices)
+    ok, why = same_multiset(rows_of(got.toPandas()), want)
+    assert ok and want, why
