@@ -184,9 +184,11 @@ def keep_one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` without near duplicates: of each class the row with the smallest doc_id stays.
 
     Rows without an id or a text are in no one's way: they stay. Of rows that repeat both, one stays.
+    All columns come back as they were, whatever their names.
     """
     classes = near_duplicate_classes(docs, doc_id, text, least)
     extra = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
-    keyed = docs.withColumns({"_id": docs[doc_id], "_text": F.xxhash64(docs[text])})
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row")
+    keyed = docs.select(row, docs[doc_id].alias("_id"), F.xxhash64(docs[text]).alias("_text"))
     # The same keys serve both steps, so the texts are shuffled once.
-    return keyed.join(extra, ["_id", "_text"], "left_anti").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    return keyed.join(extra, ["_id", "_text"], "left_anti").dropDuplicates(["_id", "_text"]).select("_row.*")

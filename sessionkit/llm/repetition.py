@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from sessionkit.llm.worker_memory import keep
+
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
-CHARS_PER_STEP = 3_000_000
+CHARS_PER_STEP = 1_500_000
 STAT_NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 STAT_FIELDS = ", ".join(f"{name} long" for name in STAT_NAMES)
 
@@ -30,15 +32,15 @@ def suffix_order(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of ``ids`` and the common prefix length of each suffix with the next one.
 
     ``ids`` are integers from 0, and every text in it ends with an id that occurs once, so that no
-    common prefix leaves its text.
+    common prefix leaves its text. Takes four bytes a word for each doubling up to the longest repeat.
     """
     n = len(ids)
     counts = np.bincount(ids)
-    ranks = [(np.cumsum(counts) - counts)[ids]]  # suffixes that start with a smaller word
+    ranks = [(np.cumsum(counts) - counts).astype(np.int32)[ids]]  # suffixes that start with a smaller word
     open_ = np.flatnonzero(counts[ids] > 1)
     while len(open_):
         rank, step = ranks[-1], 1 << (len(ranks) - 1)
-        key = rank[open_] * np.int64(n + 1) + rank[open_ + step]
+        key = rank[open_].astype(np.int64) * (n + 1) + rank[open_ + step]
         order = np.argsort(key)
         key, open_ = key[order], open_[order]
         old = rank[open_]
@@ -102,6 +104,7 @@ def text_statistics(texts: list[str | None]) -> np.ndarray:
 
 def _statistics(texts: pa.Array) -> pa.Array:
     """Statistics of a batch, worked out for about ``CHARS_PER_STEP`` characters at a time."""
+    keep("repetition")
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     found, start = [np.zeros((len(STAT_NAMES), 0), np.int64)], 0
     while start < len(texts):

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from sessionkit.llm.worker_memory import keep
+
 # A word that no ordinary text holds; it parts unseen pieces when many are encoded in one call.
 MARK = "\x01"
 # White space that tokenizers and str.split() treat differently, or the marking word itself.
@@ -95,10 +96,9 @@ class PieceEncoder(dict):
         return out
 
 
-@lru_cache(maxsize=2)
 def worker_encoder(definition: str) -> PieceEncoder:
-    """One encoder for each tokenizer in a worker process, kept between its tasks."""
-    return PieceEncoder(definition)
+    """The tokenizer's encoder in this worker process, kept between its tasks."""
+    return keep(("tokens", definition), lambda: PieceEncoder(definition))
 
 
 def encoded_rows(batches, definition: str, text: str = "text"):

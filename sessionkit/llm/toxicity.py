@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sessionkit.llm.near_duplicates import shingles
+from sessionkit.llm.worker_memory import keep
 
 PREFIXES = (4, 5, 6)
 SEGMENT_TOKENS = 256
@@ -200,6 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     known = Emissions(model)
 
     def score(texts: pa.Array) -> pa.Array:
+        keep("toxicity")
         scores, spans, values, start = [], [], texts.to_pylist(), 0
         while start < len(values):
             stop, chars = start, 0
