@@ -29,7 +29,7 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, data: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic; null and empty texts stay."""
-    model = toxicity.train(*toxicity.labelled_sample(docs, jobs.training_labels(spark, data)))
+    model = toxicity.fit(docs, jobs.training_labels(spark, data))
     return toxicity.score_toxicity(whole_rows(docs), model).where(f"score < {jobs.TOXIC_SCORE}").select("document.*")
 
 

@@ -81,7 +81,7 @@ def held_out(doc_id: str) -> Column:
 def toxic_scores(spark: SparkSession, data: str) -> DataFrame:
     """Toxicity score of every document, with offending spans, by a model trained on labelled ones."""
     docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
-    model = toxicity.train(*toxicity.labelled_sample(docs, training_labels(spark, data)))
+    model = toxicity.fit(docs, training_labels(spark, data))
     scored = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"), "offending")

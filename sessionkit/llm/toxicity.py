@@ -9,6 +9,7 @@ with their offsets.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -27,6 +28,7 @@ PREFIXES = (4, 5, 6)
 SEGMENT_TOKENS = 256
 CHARS_PER_STEP = 3_000_000
 KNOWN_WORDS = 200_000
+TOKENS_PER_STEP = 400_000
 EDGE = re.compile(r"^\W+|\W+$")
 SCORE_FIELDS = "score double, offending array<struct<start:int,stop:int>>"
 
@@ -137,6 +139,14 @@ def without_copies(texts: list[str]) -> list[int]:
     return fresh
 
 
+def sequence_groups(lengths: np.ndarray) -> list[tuple[slice, slice]]:
+    """(sequences, their tokens) in groups of about ``TOKENS_PER_STEP`` tokens, to bound memory."""
+    ends = np.cumsum(lengths)
+    cuts = np.searchsorted(ends, np.arange(TOKENS_PER_STEP, ends[-1] + TOKENS_PER_STEP, TOKENS_PER_STEP), "right")
+    cuts = sorted({0, *np.minimum(cuts, len(lengths)).tolist(), len(lengths)})
+    return [(slice(a, b), slice(int(ends[a] - lengths[a]), int(ends[b - 1]))) for a, b in zip(cuts, cuts[1:])]
+
+
 def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel:
     """Fit the field to labelled texts by gradient steps; without both labels nothing is toxic."""
     fresh = without_copies(texts)
@@ -145,7 +155,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
         return ToxicityModel(-20.0, np.zeros((2, 2)))
     words: dict[str, int] = {}
     split = [np.array([words.setdefault(w, len(words)) for w in t.split()], np.int64) for t in texts]
-    parts, names = {w: features(w) for w in words}, list(words)
+    once: dict[str, str] = {}  # many words share a beginning
+    parts, names = {w: [once.setdefault(f, f) for f in features(w)] for w in words}, list(words)
     common, marks = label_features([{names[i] for i in ids} for ids in split], labels, parts)
     number = {f: i for i, f in enumerate(common)}
     ids = np.concatenate(split)
@@ -153,7 +164,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     used = np.array([i for r in rows for i in r], np.int64)
     marked = np.array([not marks.isdisjoint(parts[w]) for w in words], bool)
-    del parts, names
+    del parts, names, once
     sizes = np.array([len(t) for t in split])
     want = (marked[ids] & np.repeat(labels == 1, sizes)).astype(float)
     # Long texts are cut into segments here, only to take fewer steps.
@@ -161,36 +172,59 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     lengths = lengths[lengths > 0]
     inner = np.ones(len(ids), bool)
     inner[np.cumsum(lengths) - 1] = False
+    groups = sequence_groups(lengths)
     pairs = np.bincount((2 * want[:-1] + want[1:])[inner[:-1]].astype(int), minlength=4).reshape(2, 2)
     weight, bias, moves = np.zeros(len(common)), -4.0, np.zeros((2, 2))
     seen = [np.full(len(common), 1e-8), 1e-8, np.full((2, 2), 1e-8)]  # sums of squared gradients
     for _ in range(rounds):
         emit = bias + np.bincount(owner, weight[used], minlength=len(words))
-        found, expected = chain(emit[ids], lengths, moves)
-        by_word = np.bincount(ids, want - found, minlength=len(words))
+        by_word, expected = np.zeros(len(words)), np.zeros((2, 2))
+        for own, tokens in groups:
+            found, expected_there = chain(emit[ids[tokens]], lengths[own], moves)
+            by_word += np.bincount(ids[tokens], want[tokens] - found, minlength=len(words))
+            expected += expected_there
         slopes = [np.bincount(used, by_word[owner], minlength=len(common)) - 0.01 * weight, by_word.sum(), pairs - expected]
         seen = [s + g * g for s, g in zip(seen, slopes)]
         weight, bias, moves = (v + 0.5 * g / np.sqrt(s) for v, g, s in zip((weight, bias, moves), slopes, seen))
     return ToxicityModel(float(bias), moves, {f: float(w) for f, w in zip(common, weight) if abs(w) > 0.1})
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, toxic_rows: int = 1200, clean_rows: int = 2400, most_chars: int = 5000
-) -> tuple[list[str], list[int]]:
-    """(texts, labels) of at most so many labelled documents of each kind, picked by a hash of the id.
+def labelled_rows(
+    docs: DataFrame,
+    labels: DataFrame,
+    toxic_rows: int = 1200,
+    clean_rows: int = 2400,
+    most_chars: int = 5000,
+    total_chars: int = 20_000_000,
+) -> DataFrame:
+    """(doc_id, text, toxic) of at most so many labelled documents of each kind, picked by a hash of the id.
 
     Those of over ``most_chars`` characters are taken, whole and shortest first, only where the others
-    are too few: short texts show a toxic word's label best. Labels that are null are left out; of an
-    id's several labels the highest counts, of its several texts the shortest.
+    are too few: short texts show a toxic word's label best. Each kind ends before it passes
+    ``total_chars``. Labels that are null are left out; of an id's several labels the highest counts, of
+    its several texts the shortest.
     """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     texts = docs.select("doc_id", "text", F.length("text").alias("chars")).where("chars is not null")
     there = texts.groupBy("doc_id").agg(F.min("chars").alias("chars")).join(known, "doc_id")
     order = [F.greatest("chars", F.lit(most_chars)), F.xxhash64("doc_id"), "doc_id"]
     picked = [there.where(F.col("toxic") == label).orderBy(*order).limit(most) for label, most in ((1, toxic_rows), (0, clean_rows))]
-    few = F.broadcast(picked[0].union(picked[1]))  # bounded by the two limits
-    rows = texts.join(few, ["doc_id", "chars"]).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    return [r.text for r in rows], [r.toxic for r in rows]
+    so_far = F.sum("chars").over(Window.partitionBy("toxic").orderBy(*order))
+    few = picked[0].union(picked[1]).withColumn("so_far", so_far).where(F.col("so_far") <= total_chars).drop("so_far")
+    # Bounded by the row limits.
+    return texts.join(F.broadcast(few), ["doc_id", "chars"]).dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic")
+
+
+def fit(docs: DataFrame, labels: DataFrame, **limits: int) -> ToxicityModel:
+    """A model trained on labelled documents (see ``labelled_rows`` for the ``limits``), in one task."""
+
+    def learn(batches):
+        rows = sorted((r["doc_id"], r["text"], r["toxic"]) for batch in batches for r in batch.to_pylist())
+        model = train([text for _, text, _ in rows], [toxic for _, _, toxic in rows])
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    row = labelled_rows(docs, labels, **limits).repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(row.model) if row else train([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from sessionkit.llm.toxicity import chain, labelled_sample, score_toxicity, train
+from sessionkit.llm.toxicity import chain, fit, labelled_rows, score_toxicity
 
 
 def test_marginals_equal_enumeration():
@@ -43,7 +43,7 @@ def test_held_out_accuracy_and_spans(spark):
     rows = made_up_documents(900, 1)
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)] + [(5, None), (None, 1)], "doc_id long, toxic int")
-    model = train(*labelled_sample(docs, labels))
+    model = fit(docs, labels)
     new = made_up_documents(300, 2) + [(None, 0), ("", 0), (" \n", 0)]
     table = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(new)], "doc_id long, text string, score string")
     right = 0
@@ -60,15 +60,18 @@ def test_sample_is_filled_from_documents_that_are_there(spark):
     texts = [(i, "x" * (9 if i % 5 else 2 if i < 20 else 30 + i)) for i in range(50)] + [(7, "x" * 40), (60, None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(3000)], "doc_id long, toxic int")
-    got = labelled_sample(docs, labels, toxic_rows=6, clean_rows=12, most_chars=10)
-    assert sorted(zip(*got)) == sorted([("x" * 9, 0)] * 12 + [("xx", 1)] * 4 + [("x" * 50, 1), ("x" * 55, 1)])
+    limits = {"toxic_rows": 6, "clean_rows": 12, "most_chars": 10}
+    got = [(r.text, r.toxic) for r in labelled_rows(docs, labels, **limits).collect()]
+    assert sorted(got) == sorted([("x" * 9, 0)] * 12 + [("xx", 1)] * 4 + [("x" * 50, 1), ("x" * 55, 1)])
+    fewer = labelled_rows(docs, labels, **limits, total_chars=100).collect()
+    assert sorted(len(r.text) for r in fewer) == [2] * 4 + [9] * 11 + [50]
 
 
 def test_long_labelled_texts_are_learned_from(spark):
     rows = [(" ".join(t.split() + [f"w{i}x{j}" for j in range(900)]), y) for i, (t, y) in enumerate(made_up_documents(200, 3))]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
-    model = train(*labelled_sample(docs, labels))
+    model = fit(docs, labels)
     insult = spark.createDataFrame([(1, "bo1 zargol3! bo2"), (2, "bo1 bo3 bo2")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_toxicity(insult, model).collect()}
     assert scores[1] >= 0.3 > scores[2]
@@ -77,4 +80,4 @@ def test_long_labelled_texts_are_learned_from(spark):
 def test_nothing_is_toxic_without_labels(spark):
     docs = spark.createDataFrame([(1, "any text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
-    assert score_toxicity(docs, train(*labelled_sample(docs, none))).first().score < 0.01
+    assert score_toxicity(docs, fit(docs, none)).first().score < 0.01
