@@ -43,9 +43,15 @@ def restate_sessions(
     usually land on the latest dates and a late row renumbers only its visitor's later sessions,
     so a very active visitor present in every batch does not force a rewrite of all its dates.
     A rewritten date gets the re-tagged rows of the touched visitors plus the stored rows of
-    everyone else; that content is checkpointed to the shared folder before the write, so the
-    write never reads the folder it replaces.
+    everyone else. That content is first written whole beside the table: the write never reads the
+    folder it replaces, and a batch that stopped while replacing dates replaces them again from there.
     """
+    pending = f"{table_path}-pending"
+    if path_exists(spark, f"{pending}/{batch_id}/_SUCCESS"):
+        write_partitions(spark.read.schema(STAGING_SCHEMA).parquet(f"{pending}/{batch_id}"), table_path, "event_date")
+        return
+    if path_exists(spark, f"{pending}/{batch_id - 1}"):  # that batch is complete: keep no second copy
+        spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite").parquet(f"{pending}/{batch_id - 1}")
     if not path_exists(spark, clean_store):
         return  # nothing clean has arrived yet
     history = spark.read.schema(STORE_SCHEMA).parquet(clean_store)
@@ -61,8 +67,9 @@ def restate_sessions(
     # At most one row per calendar day of the history: bounded by time, safe to broadcast.
     dates = F.broadcast(changed.select("event_date").distinct())
     kept = stored.join(dates, "event_date", "left_semi").join(touched, "visitorid", "left_anti")
-    content = kept.unionByName(retagged.join(dates, "event_date", "left_semi")).checkpoint(eager=True)
-    write_partitions(content, table_path, "event_date")
+    content = kept.unionByName(retagged.join(dates, "event_date", "left_semi"))
+    content.write.mode("overwrite").parquet(f"{pending}/{batch_id}")
+    write_partitions(spark.read.schema(STAGING_SCHEMA).parquet(f"{pending}/{batch_id}"), table_path, "event_date")
 
 
 def start_isolated_sessionizer(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import pytest
-from edge_rows import edge_raw
+from edge_rows import EDGE_ROWS, edge_raw
 from oracle import rows_of, same_multiset
 from pyspark.sql import functions as F
 
 from sessionkit.operators.cleaning import clean_events
 from sessionkit.operators.kpis import kpi_event_volume_by_type, kpi_top_products
-from sessionkit.operators.marts import fct_events, stage_events
+from sessionkit.operators.marts import STAGING_SCHEMA, fct_events, stage_events
 from sessionkit.operators.sessionize import MERGED, SESSIONIZED_COLUMNS, sessionize
 from sessionkit.streaming import aggregates, clean, restate, sessions
 from sessionkit.streaming.sources import raw_stream, run_to_end
@@ -113,3 +113,25 @@ def test_isolated_restatement_equals_batch(spark, raw_rows, scratch):
     got = spark.read.parquet(f"{scratch}/table").select(*SESSIONIZED_COLUMNS)
     ok, why = same_multiset(_rows(got), _rows(sessionize(clean_events(raw_rows))))
     assert ok, why
+
+
+def test_batch_stopped_while_replacing_dates_loses_nothing(spark, scratch, monkeypatch):
+    store, table = f"{scratch}/store", f"{scratch}/table"
+    parts = [EDGE_ROWS[:9], EDGE_ROWS[9:] + [("1706744700000", "1", "view", "10", None)]]
+    for number, rows in enumerate(parts):
+        restate._store_batch(clean_events(edge_raw(spark, rows)), store, number)
+        if number:
+            with monkeypatch.context() as patch:
+
+                def stop(rows, path, by):  # one date is lost halfway through the write
+                    rows.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}=2024-01-31")
+                    raise RuntimeError("stopped")
+
+                patch.setattr(restate, "write_partitions", stop)
+                with pytest.raises(RuntimeError, match="stopped"):
+                    restate.restate_sessions(spark, store, table, number)
+        restate.restate_sessions(spark, store, table, number)
+    got = spark.read.schema(STAGING_SCHEMA).parquet(table).select(*SESSIONIZED_COLUMNS)
+    want = sessionize(clean_events(edge_raw(spark, parts[0] + parts[1])))
+    ok, why = same_multiset(rows_of(got.toPandas()), rows_of(want.toPandas()))
+    assert ok, why
