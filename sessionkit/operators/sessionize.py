@@ -73,7 +73,8 @@ def slice_summary(clean: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS,
     """
     ts = whole_seconds(F.col("event_time"))
     slices = F.floor(ts / F.lit(slice_seconds)).cast("long").alias("_slice")
-    return clean.groupBy(visitor, slices).agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"))
+    seconds = clean.select(visitor, slices, ts.alias("_ts"))
+    return seconds.groupBy(visitor, "_slice").agg(F.min("_ts").alias("_first_ts"), F.max("_ts").alias("_last_ts"))
 
 
 def merge_slices(summaries: DataFrame, visitor: str = "visitorid") -> DataFrame:
