@@ -281,6 +281,11 @@ def restage_with_deliveries(
 def store_slices(spark: SparkSession, clean_history: DataFrame, path: str) -> DataFrame:
     """Store the slice summary of a history, for runs that then need none of its events."""
     replace_table_files(slice_summary(clean_history), path)
+    return read_slices(spark, path)
+
+
+def read_slices(spark: SparkSession, path: str) -> DataFrame:
+    """A stored slice summary."""
     return spark.read.schema("visitorid string, _slice bigint, _first_ts bigint, _last_ts bigint").parquet(path)
 
 

@@ -423,6 +423,11 @@ STREAM_FUNNEL_SUMMARY = f"""
     FROM ({EVENT_TYPE_LOOKUP}) l LEFT JOIN ({STREAM_SESSIONS}) s ON true
     GROUP BY l.event_type, l.display_name"""
 
+STREAM_SESSION_WINDOWS_ISOLATED = f"""
+    SELECT session_id, visitorid, min(event_time) AS session_start, max(event_time) AS session_end,
+           count(*) AS event_count, count_if(event = 'transaction') > 0 AS has_purchase
+    FROM ({SESSIONIZE_CLICKSTREAM}) GROUP BY session_id, visitorid"""
+
 # Job name -> SQL statement of its result.
 JOB_SQL = {
     "clean_clickstream": CLEAN_CLICKSTREAM,

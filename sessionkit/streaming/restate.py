@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sessionkit.config import CONVERSION_EVENT
 from sessionkit.operators.cleaning import clean_events
 from sessionkit.operators.marts import STAGING_SCHEMA
 from sessionkit.operators.sessionize import SESSIONIZED_COLUMNS, sessionize
@@ -72,6 +73,16 @@ def restate_sessions(
     write_partitions(spark.read.schema(STAGING_SCHEMA).parquet(f"{pending}/{batch_id}"), table_path, "event_date")
 
 
+def isolated_sessions(tagged: DataFrame) -> DataFrame:
+    """One row per session and visitor of a sessionized table: its extent, rows and whether it has a purchase."""
+    return tagged.groupBy("session_id", "visitorid").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.coalesce(F.bool_or(F.col("event") == CONVERSION_EVENT), F.lit(False)).alias("has_purchase"),
+    )
+
+
 def start_isolated_sessionizer(
     raw: DataFrame, clean_store: str, table_path: str, checkpoint: str
 ) -> StreamingQuery:

@@ -3,20 +3,18 @@
 A visitor's consecutive events at most ``gap`` whole seconds apart share a session (the textbook
 rule: the first event opens a session). Spark's ``session_window`` only emits a session once the
 watermark closes it, so sessions still open when the input pauses would never be reported. This
-operator keeps each visitor's open sessions in the state store instead and, per micro-batch,
-emits the current version of every session the batch touched:
-
-* state keys are hash buckets of visitors; a key holds its visitors' open sessions (first/last
-  second, first/last event time, counts), never their events, so a crawler's state stays small
-  and a micro-batch makes at most one Python call per bucket;
-* merging is vectorized over all of a bucket's sessions and new events (sort by visitor and
-  time, running maximum of the session ends, split at a new visitor or where the next start lies
-  more than ``gap`` past it);
-* sessions that can no longer grow (their end plus the gap is behind the watermark) leave the
-  state; rows more than the watermark delay behind the newest event may be dropped.
-
-A session is emitted with ``closed = true`` once the watermark passes its last event plus the gap:
-30 minutes without events, and no row still allowed to arrive can reach it. Sessions a batch
+job keeps the open sessions in a table of its own and works with built-in functions only:
+
+* each micro-batch is first reduced to one row per visitor and time slice. A slice is no wider than
+  the gap, so its events share a session, and a crawler's rows combine in the tasks that read them;
+* the slices are merged with the sessions that were open before (a running maximum of session ends
+  per visitor, split where the next start lies more than ``gap`` past it). What one task holds of a
+  visitor grows with the time a batch covers, not with the visitor's events;
+* the merged sessions are the next batch's state. Two state folders take turns, so a batch never
+  writes the one that it reads, and a batch that stopped is repeated with the same result.
+
+A session is emitted with ``closed = true`` once no row that may still count can reach it: rows may
+arrive up to ``lateness`` seconds behind the newest event, later ones are ignored. Sessions a batch
 changed but that may still grow are emitted with ``closed = false``, so a report taken when the
 input pauses includes them too. Versions go to a table partitioned by batch id, rewritten on
 replay. A session's versions all overlap its final extent, and distinct sessions never overlap,
@@ -25,161 +23,105 @@ so the final sessions are the overlap islands of all versions (``compact_session
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sessionkit.config import DEFAULT_GAP_SECONDS
+from sessionkit.config import DEFAULT_GAP_SECONDS, DEFAULT_SLICE_SECONDS
 from sessionkit.operators.cleaning import clean_events
 
-# The per-visitor state function runs in Python workers; ship this module's code with it so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Bound on event-time lateness: rows further behind the newest event may be ignored.
-DEFAULT_WATERMARK = "5 days"
+# Rows further behind the newest event than this are ignored (five days).
+DEFAULT_LATENESS_SECONDS = 5 * 24 * 3600
 
-_FIELDS = ("start_s", "end_s", "lo_ms", "hi_ms", "n", "views", "carts", "txns")
-STATE_DDL = "visitors array<string>, " + ", ".join(f"{f} array<bigint>" for f in _FIELDS)
-VERSION_DDL = (
+SESSION_DDL = (
     "visitorid string, start_s bigint, end_s bigint, lo_ms bigint, hi_ms bigint, "
-    "n bigint, views bigint, carts bigint, txns bigint, closed boolean"
+    "n bigint, views bigint, carts bigint, txns bigint"
 )
+VERSION_DDL = f"{SESSION_DDL}, closed boolean"
+STATE_DDL = f"{SESSION_DDL}, changed boolean"
 
-# Visitors are grouped into this many state keys. Each key holds the open sessions of its
-# visitors, so a micro-batch makes at most this many Python calls however many visitors are active.
-DEFAULT_KEY_BUCKETS = 1024
-
-# Seconds are shifted to be positive and stacked per visitor, so one running maximum over the
-# sorted rows restarts at every visitor (2^37 s covers years back to 1; 2^40 spaces visitors).
-_SHIFT = 1 << 37
-_STACK = 1 << 40
-
-
-def _merge_sessions(visitors: np.ndarray, cols: dict[str, np.ndarray], gap: int):
-    """Merge each visitor's intervals into sessions, for all visitors at once, with numpy only.
 
-    Returns the visitor of each session and the session columns (plus ``new``: how many new
-    events the session absorbed).
-    """
-    codes, uniques = pd.factorize(visitors, sort=False)
-    codes = codes.astype(np.int64)
-    start = codes * _STACK + cols["start_s"] + _SHIFT
-    end = codes * _STACK + cols["end_s"] + _SHIFT
-    order = np.lexsort((end, start))
-    start, end = start[order], end[order]
-    running = np.maximum.accumulate(end)
-    heads = np.concatenate([[0], np.flatnonzero(start[1:] - running[:-1] > gap) + 1])
-    c = {k: v[order] for k, v in cols.items()}
-    out = {
-        "start_s": c["start_s"][heads],
-        "end_s": np.maximum.reduceat(c["end_s"], heads),
-        "lo_ms": np.minimum.reduceat(c["lo_ms"], heads),
-        "hi_ms": np.maximum.reduceat(c["hi_ms"], heads),
-    }
-    for f in ("n", "views", "carts", "txns", "new"):
-        out[f] = np.add.reduceat(c[f], heads)
-    return uniques[codes[order][heads]], out
-
-
-def _session_updates(gap: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        visitor_parts, parts = [], []
-        if state.exists:
-            stored_visitors, *stored_cols = state.get
-            stored = {f: np.asarray(v, dtype=np.int64) for f, v in zip(_FIELDS, stored_cols)}
-            stored["new"] = np.zeros(len(stored_visitors), dtype=np.int64)
-            visitor_parts.append(np.asarray(stored_visitors, dtype=object))
-            parts.append(stored)
-        if not state.hasTimedOut:
-            for rows in batches:
-                ts = rows["event_ts"].to_numpy(np.int64)
-                ms = rows["ms"].to_numpy(np.int64)
-                event = rows["event"].to_numpy()
-                visitor_parts.append(rows["visitorid"].to_numpy(dtype=object))
-                parts.append(
-                    {
-                        "start_s": ts,
-                        "end_s": ts,
-                        "lo_ms": ms,
-                        "hi_ms": ms,
-                        "n": np.ones(len(ts), dtype=np.int64),
-                        "views": (event == "view").astype(np.int64),
-                        "carts": (event == "addtocart").astype(np.int64),
-                        "txns": (event == "transaction").astype(np.int64),
-                        "new": np.ones(len(ts), dtype=np.int64),
-                    }
-                )
-        visitors = np.concatenate(visitor_parts) if visitor_parts else np.array([], dtype=object)
-        if len(visitors) == 0:
-            state.remove()
-            return
-        cols = {f: np.concatenate([p[f] for p in parts]) for f in (*_FIELDS, "new")}
-        owner, sessions = _merge_sessions(visitors, cols, gap)
-        still_open = sessions["end_s"] + gap >= watermark_s
-        # Emit what this batch changed (open sessions as in-progress versions) and every session
-        # the watermark has closed: no later row can reach it, so its version is final.
-        emit = (sessions["new"] > 0) | ~still_open
-        if emit.any():
-            out = pd.DataFrame({f: sessions[f][emit] for f in _FIELDS})
-            out.insert(0, "visitorid", owner[emit])
-            out["closed"] = ~still_open[emit]
-            yield out
-        if not still_open.any():
-            state.remove()
-            return
-        state.update(
-            (owner[still_open].tolist(), *[sessions[f][still_open].tolist() for f in _FIELDS])
+def slice_sessions(clean: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per visitor and time slice with events: extent in seconds and milliseconds, and counts."""
+    width = max(1, min(gap, DEFAULT_SLICE_SECONDS))
+    events = clean.select(
+        "visitorid", "event", F.unix_seconds("event_time").alias("ts"), F.unix_millis("event_time").alias("ms")
+    )
+    return (
+        events.groupBy("visitorid", F.floor(F.col("ts") / width).alias("slice"))
+        .agg(
+            F.min("ts").alias("start_s"),
+            F.max("ts").alias("end_s"),
+            F.min("ms").alias("lo_ms"),
+            F.max("ms").alias("hi_ms"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("event") == "view").alias("views"),
+            F.count_if(F.col("event") == "addtocart").alias("carts"),
+            F.count_if(F.col("event") == "transaction").alias("txns"),
         )
-        state.setTimeoutTimestamp(int(sessions["end_s"][still_open].max() + gap + 1) * 1000)
-
-    return update
+        .drop("slice")
+    )
 
 
-def session_versions(
-    raw: DataFrame,
-    gap: int = DEFAULT_GAP_SECONDS,
-    watermark: str = DEFAULT_WATERMARK,
-    key_buckets: int = DEFAULT_KEY_BUCKETS,
-) -> DataFrame:
-    """Streaming DataFrame of session versions (one row per session touched per batch)."""
-    events = (
-        clean_events(raw)
-        .select(
-            "visitorid",
-            "event",
-            "event_time",
-            F.unix_seconds("event_time").alias("event_ts"),
-            F.unix_millis("event_time").alias("ms"),
-            F.pmod(F.xxhash64("visitorid"), F.lit(key_buckets)).alias("state_key"),
+def merge_sessions(parts: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Join each visitor's parts that lie at most ``gap`` seconds apart; ``changed`` if any part is."""
+    order = Window.partitionBy("visitorid").orderBy("start_s", "end_s")
+    reach = F.max("end_s").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_s") - reach > gap, F.lit(True)).cast("int")
+    number = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        parts.withColumn("opens", opens)
+        .withColumn("session", number)
+        .groupBy("visitorid", "session")
+        .agg(
+            F.min("start_s").alias("start_s"),
+            F.max("end_s").alias("end_s"),
+            F.min("lo_ms").alias("lo_ms"),
+            F.max("hi_ms").alias("hi_ms"),
+            *[F.sum(c).alias(c) for c in ("n", "views", "carts", "txns")],
+            F.bool_or("changed").alias("changed"),
         )
-        .withWatermark("event_time", watermark)
-    )
-    return events.groupBy("state_key").applyInPandasWithState(
-        _session_updates(gap),
-        VERSION_DDL,
-        STATE_DDL,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+        .drop("session")
     )
 
 
 def start_session_stream(
-    raw: DataFrame, versions_path: str, checkpoint: str, gap: int = DEFAULT_GAP_SECONDS
+    raw: DataFrame,
+    versions_path: str,
+    checkpoint: str,
+    gap: int = DEFAULT_GAP_SECONDS,
+    lateness: int = DEFAULT_LATENESS_SECONDS,
 ) -> StreamingQuery:
-    """Write session versions, partitioned by batch id; a replayed batch rewrites its folder."""
+    """Write session versions, partitioned by batch id; a replayed batch rewrites its folder.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    Open sessions are kept beside the versions, in ``<versions_path>-open``.
+    """
+    spark = raw.sparkSession
+
+    def state(batch_id: int) -> tuple[DataFrame, Column]:
+        """Sessions known after a batch, and the second before which no row counts any more."""
+        known = spark.read.schema(STATE_DDL).parquet(f"{versions_path}-open/{batch_id % 2}")
+        newest = known.agg(F.max("end_s")).first()[0]  # the newest event's session is always open
+        return known, F.lit(None if newest is None else newest - lateness).cast("long")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_events(batch)
+        if batch_id == 0:
+            parts = slice_sessions(clean, gap).withColumn("changed", F.lit(True))
+        else:
+            known, horizon = state(batch_id - 1)
+            in_time = F.coalesce(F.unix_seconds("event_time") >= horizon, F.lit(True))
+            still_open = known.where(F.col("end_s") + gap >= horizon).withColumn("changed", F.lit(False))
+            new = slice_sessions(clean.where(in_time), gap).withColumn("changed", F.lit(True))
+            parts = still_open.unionByName(new)
+        merge_sessions(parts, gap).write.mode("overwrite").parquet(f"{versions_path}-open/{batch_id % 2}")
+        merged, horizon = state(batch_id)
+        closed = (F.col("end_s") + gap < horizon).alias("closed")
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            merged.select("*", closed)
+            .where("changed or closed")
+            .drop("changed")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -187,9 +129,7 @@ def start_session_stream(
         )
 
     return (
-        session_versions(raw, gap)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        raw.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
