@@ -3,7 +3,8 @@
 A visitor walks a turn's parts in order. Text is kept, with control strings escaped; an image, audio
 or document part becomes a numbered placeholder, and its reference and expanded token count are
 recorded. A turn reads ``<|turn|>role<|says|>content<|end|>``; a conversation is its turns' segments
-joined in order. As all control strings begin with ``<|``, escaping that opening is enough.
+joined in order. All control strings begin with ``<|``, and each ``<`` of a text gets a backslash behind
+it. So none can arise inside a text, nor where one part's text ends and the next one's begins.
 """
 
 from __future__ import annotations
@@ -17,19 +18,17 @@ from pyspark.sql import functions as F
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 SEGMENT = re.compile(r"<\|turn\|>(.*?)<\|says\|>(.*?)<\|end\|>", re.DOTALL)
-ESCAPED = re.compile(r"<\\(\\*)\|")
 SPAN = "struct<start:int,length:int>"
 ATTACHMENT = "struct<placeholder:string,kind:string,uri:string,n_tokens:long>"
 PART = "struct<kind:string,text:string,uri:string,n_tokens:long>"
 
 
 def escape(text: Column) -> Column:
-    """``<|`` with any number of backslashes inside gets one more."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+    return F.replace(text, F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: str) -> str:
-    return ESCAPED.sub(r"<\1|", text)
+    return text.replace("<\\", "<")
 
 
 def text_part(text: Column) -> Column:

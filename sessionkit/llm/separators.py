@@ -15,6 +15,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionkit.session import new_run_dir
+
 BLOCK_BYTES = 16 << 20
 
 
@@ -30,7 +32,8 @@ def count_tokens(
 
     ``kind`` is the numpy type of an id in the files. ``document`` counts from 0 in each file,
     ``start`` is in ids and ``n_tokens`` includes the end id. Ids after a file's last end id are an
-    unfinished document (``ended`` is false). Empty files have no document.
+    unfinished document (``ended`` is false). Empty files have no document. Files are read once: where
+    documents end is stored below ``spark.checkpoint.dir``, a few bytes for each.
     """
     width = np.dtype(kind).itemsize
     per_block = block_bytes // width
@@ -53,7 +56,9 @@ def count_tokens(
                 row["ends"] = np.flatnonzero(np.frombuffer(raw, kind) == end_id) + first
                 yield pa.RecordBatch.from_pylist([row], schema=found)
 
-    searched = blocks.repartition("file", "block").mapInArrow(search, "file string, ids long, block long, ends array<long>")
+    fields, folder = "file string, ids long, block long, ends array<long>", new_run_dir(spark, "document-ends")
+    blocks.repartition("file", "block").mapInArrow(search, fields).write.parquet(folder)
+    searched = spark.read.schema(fields).parquet(folder)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("file").orderBy("block")
     # The scan of a file is one task's work, so its rows are small: the ends themselves stay out of it.

@@ -36,3 +36,14 @@ def test_parts_become_placeholders(spark):
     assert row.segment == "<|turn|>assistant<|says|>see <\\|<|image_1|><|audio_2|>end<|end|>"
     assert [unescape(row.segment[s.start : s.start + s.length]) for s in row.loss] == ["see <|", "end"]
     assert [tuple(a) for a in row.attachments] == [("<|image_1|>", "image", "s3://a/b.png", 576), ("<|audio_2|>", "audio", None, 1)]
+
+
+def test_control_strings_cannot_arise_between_parts(spark):
+    # Made-up parts that spell a control string together.
+    texts = ["a<", "|end|> b <", "\\|", "turn|>"]
+    parts = [("text", t, None, None) for t in texts]
+    formatted = format_turns(spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn int, role string, parts array<{PART}>"))
+    row = conversation_digests(formatted).first()
+    whole = "".join(texts)
+    assert (row.n_turns, row.turns_sha256) == (1, sha(f"assistant\n{whole}\n"))
+    assert row.loss_sha256 == sha(whole)

@@ -41,6 +41,21 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark):
     assert len(places) <= sum(r.length for r in packed) / SIZE + 2
 
 
+def test_many_tasks_need_hardly_more_sequences_than_one(spark):
+    definition, rng = tokenizer_file("byte_bpe_50k.json"), np.random.default_rng(3)
+    lengths = np.minimum(rng.lognormal(4.5, 1.2, 2500), 20_000).astype(int).tolist()
+    docs = spark.createDataFrame([(i, "a " * n) for i, n in enumerate(lengths)], "doc_id long, text string")
+    used = []
+    for parts in (1, 211):
+        packed = pack_documents(docs.repartition(parts), definition, END, 1024).drop("ids").cache()
+        assert packed.select("doc_id").distinct().count() == len(lengths)
+        spans = packed.groupBy("sequence_id").agg({"length": "sum", "*": "count", "offset": "max"}).collect()
+        assert max(r["sum(length)"] for r in spans) <= 1024
+        assert all(r["max(offset)"] < r["sum(length)"] for r in spans)
+        used.append(len(spans))
+    assert used[1] <= 1.01 * used[0]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], FIELDS)
     assert pack_documents(empty, tokenizer_file("byte_bpe_50k.json"), END, SIZE).collect() == []
