@@ -3,7 +3,9 @@
 Both kinds of tokenizer file used here never let a token cross a space, so the ids of a text are the
 ids of its pieces in order. A worker keeps the ids of the pieces it has met, up to a fixed number,
 and passes only unseen ones to the tokenizers library. Texts whose white space could be grouped
-differently in context (runs of spaces and the like) are passed to the library whole.
+differently in context (runs of spaces and the like) are passed to the library whole, as are those that
+hold a special token's string. Such a string gets the special token's id, as the library has it, unless
+``special_as_text`` is set: then it is encoded like other text, so that no text can hold a separator.
 """
 
 from __future__ import annotations
@@ -36,11 +38,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceEncoder(dict):
     """Ids of pieces as little-endian 32-bit bytes, remembered for at most ``capacity`` pieces."""
 
-    def __init__(self, definition: str, capacity: int = 500_000):
+    def __init__(self, definition: str, capacity: int = 500_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.capacity = capacity
         self.unseen: set[str] = set()
         self.keeps_spaces = self._ids(" a") != self._ids("a")
@@ -81,7 +84,8 @@ class PieceEncoder(dict):
         plain, odd = [], []
         for i, text in enumerate(texts):
             if text:
-                (odd if self.odd.search(text) else plain).append(i)
+                whole = self.odd.search(text) or any(s in text for s in self.special)
+                (odd if whole else plain).append(i)
         for i, ids in zip(odd, self._whole([texts[i] for i in odd])):
             out[i] = ids
         split = [texts[i].split(" ") if self.keeps_spaces else texts[i].split() for i in plain]
@@ -96,14 +100,15 @@ class PieceEncoder(dict):
         return out
 
 
-def worker_encoder(definition: str) -> PieceEncoder:
+def worker_encoder(definition: str, special_as_text: bool = False) -> PieceEncoder:
     """The tokenizer's encoder in this worker process, kept between its tasks."""
-    return keep(("tokens", definition), lambda: PieceEncoder(definition))
+    key = ("tokens", definition, special_as_text)
+    return keep(key, lambda: PieceEncoder(definition, special_as_text=special_as_text))
 
 
-def encoded_rows(batches, definition: str, text: str = "text"):
+def encoded_rows(batches, definition: str, text: str = "text", special_as_text: bool = False):
     """(slice of a record batch, ids of its texts) a few rows at a time, to bound memory."""
-    encoder = worker_encoder(definition)
+    encoder = worker_encoder(definition, special_as_text)
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_STEP):
             rows: pa.RecordBatch = batch.slice(start, ROWS_PER_STEP)

@@ -13,15 +13,17 @@ from sessionkit.llm.tokens import PieceEncoder, tokenizer_file
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 # Made-up strings with awkward white space, controls and marks.
 ODD = ["", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "x.\n\n  y ", "\n \n", "don't STOP’s", "a\x1cb", "\x01",
-       "é ́x", "İstanbul ΣΣ", "<|endoftext|> a", "a b  c", "\t a\tb \r\n", "你好 123 4", " 's 't"]
+       "é ́x", "İstanbul ΣΣ", "<|endoftext|> a", "b<|endoftext|>c d", "a b  c", "\t a\tb \r\n", "你好 123 4", " 's 't"]
 
 
-@pytest.fixture(scope="module", params=FILES)
+@pytest.fixture(scope="module", params=[(name, as_text) for name in FILES for as_text in (False, True)])
 def pair(request):
-    definition = tokenizer_file(request.param)
+    name, as_text = request.param
+    definition = tokenizer_file(name)
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
-    return PieceEncoder(definition, capacity=50), whole
+    if as_text:
+        whole.encode_special_tokens = True
+    return PieceEncoder(definition, capacity=50, special_as_text=as_text), whole
 
 
 def check(pair, texts):
