@@ -134,6 +134,19 @@ def product_purchase_counts(
     )
 
 
+def kpi_product_funnel(events: DataFrame, names: DataFrame) -> DataFrame:
+    """Sessions that viewed each product, put it in the cart and bought it, with its name.
+
+    The stages are counted independently; products without an id are one group. Each session is first
+    reduced to one row for each product and type, so a popular product's rows combine before they move.
+    """
+    stages = {"view": "view_sessions", "addtocart": "cart_sessions", CONVERSION_EVENT: "purchase_sessions"}
+    reached = events.where(F.col("event_type").isin(*stages)).select("item_id", "event_type", "session_id").distinct()
+    counts = reached.groupBy("item_id").agg(*[F.count_if(F.col("event_type") == e).alias(c) for e, c in stages.items()])
+    name = F.coalesce("product_name", F.lit(UNKNOWN_PRODUCT)).alias("product_name")
+    return counts.join(names, "item_id", "left").select("item_id", name, *stages.values())
+
+
 def _rank_order() -> list[Column]:
     return [F.col("purchase_count").desc(), F.col("item_id").asc_nulls_last()]
 

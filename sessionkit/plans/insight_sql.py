@@ -21,6 +21,26 @@ PRODUCTS_BOUGHT_TOGETHER = f"""
     JOIN n na ON na.item_id = a.item_id JOIN n nb ON nb.item_id = b.item_id
     GROUP BY a.item_id, b.item_id"""
 
+RECOMMEND_PRODUCTS = f"""
+    WITH p AS ({PRODUCTS_BOUGHT_TOGETHER}),
+         b AS (SELECT DISTINCT visitor_id, item_id FROM ({base.STAGED})
+               WHERE event_type IN ('addtocart', 'transaction') AND item_id IS NOT NULL),
+         s AS (SELECT b.visitor_id, CASE WHEN b.item_id = p.item_a THEN p.item_b ELSE p.item_a END AS item_id,
+                      sum(p.purchases) AS score
+               FROM b JOIN p ON b.item_id IN (p.item_a, p.item_b) GROUP BY 1, 2),
+         r AS (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY score DESC, item_id) AS rank
+               FROM s ANTI JOIN b USING (visitor_id, item_id))
+    SELECT visitor_id, rank, item_id, coalesce(c.product_name, '{UNKNOWN_PRODUCT}') AS product_name, score
+    FROM r LEFT JOIN product_catalog c USING (item_id) WHERE rank <= 5"""
+
+KPI_PRODUCT_FUNNEL = f"""
+    SELECT e.item_id, coalesce(any_value(c.product_name), '{UNKNOWN_PRODUCT}') AS product_name,
+           count(DISTINCT session_id) FILTER (event_type = 'view') AS view_sessions,
+           count(DISTINCT session_id) FILTER (event_type = 'addtocart') AS cart_sessions,
+           count(DISTINCT session_id) FILTER (event_type = 'transaction') AS purchase_sessions
+    FROM ({base.STAGED}) e LEFT JOIN product_catalog c ON c.item_id = e.item_id
+    WHERE event_type IN ('view', 'addtocart', 'transaction') GROUP BY e.item_id"""
+
 CREDIT_PURCHASES_TO_VIEWS = f"""
     WITH e AS ({base.STAGED}),
          p AS (SELECT *, row_number() OVER () AS n FROM e WHERE event_type = 'transaction')
@@ -88,6 +108,8 @@ SESSION_COUNTS_BY_ANY_MIX = f"""
 # Job name -> SQL statement of its result, for those with an exact one.
 JOB_SQL = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "recommend_products": RECOMMEND_PRODUCTS,
+    "kpi_product_funnel": KPI_PRODUCT_FUNNEL,
     "credit_purchases_to_views": CREDIT_PURCHASES_TO_VIEWS,
     "ordered_funnel": ORDERED_FUNNEL,
     "abandoned_carts": ABANDONED_CARTS,

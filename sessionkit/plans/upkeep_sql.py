@@ -72,10 +72,18 @@ ERASE_VISITORS = " UNION ALL ".join(
     ]
 )
 
+EXCLUDE_CRAWLERS = f"""
+    SELECT visitorid, count(*) AS events, max(n) AS peak_events
+    FROM (SELECT visitorid, count(*) OVER (PARTITION BY visitorid ORDER BY event_time
+                                           RANGE BETWEEN INTERVAL 1800 SECOND PRECEDING AND CURRENT ROW) AS n
+          FROM ({base.CLEAN}))
+    GROUP BY visitorid HAVING max(n) > 120"""
+
 # Job name -> SQL statement of its result.
 JOB_SQL = {
     "apply_deliveries_to_marts": APPLY_DELIVERIES_TO_MARTS,
     "deduplicate_resent_events": DEDUPLICATE_RESENT_EVENTS,
     "rebuild_marts_as_of": REBUILD_MARTS_AS_OF,
     "erase_visitors": ERASE_VISITORS,
+    "exclude_crawlers": EXCLUDE_CRAWLERS,
 }
