@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionkit.config import UNKNOWN_PRODUCT
-from sessionkit.operators.baskets import products_bought_together, recommend_products
+from sessionkit.operators.baskets import likely_partners, products_bought_together, recommend_products
 from sessionkit.operators.crawlers import find_crawlers
 from sessionkit.plans import jobs, upkeep_jobs
 from sessionkit.plans.warehouse import Warehouse
@@ -47,3 +49,32 @@ def test_equal_baskets_get_equal_recommendations(spark):
     both = [(1, "b", "Bee", 2), (2, "c", UNKNOWN_PRODUCT, 1)]
     want = [("v1", 1, "c", UNKNOWN_PRODUCT, 1), ("v2", 1, "b", "Bee", 2), ("v3", 1, "c", UNKNOWN_PRODUCT, 1)]
     assert [tuple(r) for r in got] == want + [(v, *row) for v in ("v4", "v5") for row in both]
+
+
+@pytest.mark.parametrize("listed", [1, 3, 50])
+def test_short_lists_of_partners_lose_no_recommendation(spark, listed):
+    rng = random.Random(listed)
+    # Made-up purchases: low numbers are popular.
+    bought = {t: {f"i{int(30 * rng.random() ** 3)}" for _ in range(rng.randrange(1, 7))} for t in range(60)}
+    rows = [(f"v{t % 40}", "transaction", i, f"t{t}") for t, items in bought.items() for i in items]
+    rows += [(f"v{rng.randrange(50)}", "addtocart", f"i{rng.randrange(30)}", None) for _ in range(40)]
+    events = spark.createDataFrame(rows, "visitor_id string, event_type string, item_id string, transaction_id string")
+    want = []
+    for visitor in {r[0] for r in rows}:
+        basket = {r[2] for r in rows if r[0] == visitor}
+        scores = Counter()
+        for items in bought.values():
+            for other in items - basket:
+                scores[other] += len(items & basket)
+        best = sorted((-n, i) for i, n in scores.items() if n)[:5]
+        want += [(visitor, rank, i, UNKNOWN_PRODUCT, -n) for rank, (n, i) in enumerate(best, 1)]
+    names = spark.createDataFrame([], "item_id string, product_name string")
+    got = recommend_products(events, products_bought_together(events), names, listed=listed)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_baskets_with_a_popular_product_score_few_partners(spark):
+    ways = spark.range(1000).selectExpr("'top' AS item_id", "concat('p', id) AS other", "if(id < 5, 9L, 1L) AS purchases")
+    baskets = spark.createDataFrame([("v1", "top"), ("v2", "top"), ("v2", "alone")], "basket string, item_id string")
+    got = likely_partners(baskets, ways, 5, 20).collect()
+    assert sorted(map(tuple, got)) == [(v, f"p{i}") for v in ("v1", "v2") for i in range(5)]
