@@ -74,6 +74,13 @@ def test_probabilities_add_up_to_one(spark, scratch):
     assert chances.sum() == pytest.approx(1, abs=1e-4) and 0 < unused[1] < 1
 
 
+def test_every_word_is_learnt_from(monkeypatch):
+    seen = []
+    monkeypatch.setattr(LogBilinear, "_step", lambda self, ids, begins, at, drawn: seen.extend(at.tolist()))
+    LogBilinear(np.full(4, 0.25)).learn(np.zeros(5000, int), np.zeros(5000, int), np.random.default_rng(1))
+    assert seen == list(range(5000))
+
+
 def test_model_beats_counts_on_held_out_documents(spark, data_root):
     rows = text_likelihood(spark, f"{data_root}/sf0.01").where("held_out").collect()
     words = sum(r.n_tokens for r in rows)
