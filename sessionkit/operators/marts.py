@@ -141,12 +141,15 @@ def fct_sessions(staged: DataFrame) -> DataFrame:
     last = F.max(F.struct("last_time", "event_type"))
     return (
         by_type.groupBy("session_id", "visitor_id")
-        .agg(
-            F.min("first_time").alias("session_start_time"),
-            F.max("last_time").alias("session_end_time"),
-            F.sum("events").alias("event_count"),
-            first.getField("event_type").alias("first_event"),
-            last.getField("event_type").alias("last_event"),
+        .agg(first.alias("first"), last.alias("last"), F.sum("events").alias("event_count"))
+        .select(
+            "session_id",
+            "visitor_id",
+            F.col("first.first_time").alias("session_start_time"),
+            F.col("last.last_time").alias("session_end_time"),
+            "event_count",
+            F.col("first.event_type").alias("first_event"),
+            F.col("last.event_type").alias("last_event"),
         )
         .withColumn("session_start_date", utc_date(F.col("session_start_time")))
     )

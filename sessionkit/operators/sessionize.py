@@ -20,8 +20,9 @@ a large share of the log would then be one enormous straggler. Events are theref
 a slice's first event. A per-slice summary (first and last second, a map-side combined hash
 aggregate) is ordered per visitor to carry the previous slice's last event and the running
 session count across slices. The summary has at most one row per visitor and slice, so a visitor's summary is bounded by the
-history's length, not by its event count. Joining it back on (visitor, slice) gives every row
-its tags. The result equals the single-window definition exactly.
+history's length, not by its event count. Its rows are stacked onto the events, where each comes
+first in its slice: one shuffle and one sort then give every event its tags. The result equals
+the single-window definition exactly.
 """
 
 from __future__ import annotations
@@ -89,6 +90,7 @@ def _tag_columns(
     slice_seconds: int,
     since=None,
     slices: DataFrame | None = None,
+    parts_per_day: int = 0,
 ) -> DataFrame:
     """Per-row ingredients of the session tags for each gap (suffix ``_<gap>``).
 
@@ -112,49 +114,43 @@ def _tag_columns(
     # Slice summary: first and last second, then carried across the visitor's slices in order.
     summary = slice_summary(df, width, visitor) if slices is None else slices
     by_slice = Window.partitionBy(visitor).orderBy(slice_col)
-    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_prev_last", F.lag("_last_ts").over(by_slice))
-    cols = [visitor, slice_col, "_prev_last"]
-    for g in gaps:
-        first = _gap_flag(F.col("_first_ts"), F.col("_prev_last"), g)
-        summary = summary.withColumn(f"_first_{g}", first).withColumn(
-            f"_num_{g}",
-            F.coalesce(F.sum(F.coalesce(F.col(f"_first_{g}"), F.lit(0))).over(before), F.lit(0))
-            + F.coalesce(F.col(f"_first_{g}"), F.lit(0)),
-        )
-        cols += [f"_first_{g}", f"_num_{g}"]
-    summary = summary.select(*cols)
-
-    # Row pass: in-slice predecessor, and the rows at or before this row's time. A row's pass
-    # depends only on its own slice, so with ``since`` only slices reaching that date are tagged.
+    upto = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("event_ts", F.lag("_last_ts").over(by_slice))
+    starts = {g: F.coalesce(_gap_flag(F.col("_first_ts"), F.col("event_ts"), g), F.lit(0)) for g in gaps}
+    summary = summary.select("*", *[start.alias(f"_num_{g}") for g, start in starts.items()])
+    counts = [F.sum(f"_num_{g}").over(upto).alias(f"_num_{g}") for g in gaps]
+    before = summary.select(visitor, slice_col, "event_ts", *counts)
+
+    # A row's tags depend only on its own slice and what came before that, so with ``since`` only
+    # slices reaching that date are tagged.
+    df = df.where(F.col(visitor).isNotNull() & F.col(slice_col).isNotNull())
     if since is not None:
         first_slice = _since_seconds(since) // width
         df = df.where(F.col(slice_col) >= F.lit(first_slice))
+        before = before.where(F.col(slice_col) >= F.lit(first_slice))
         if "event_date" in df.columns:  # the partition column: older date folders are then not read
             first_day = dt.datetime.fromtimestamp(first_slice * width, dt.timezone.utc).date()
             df = df.where(F.col("event_date") >= F.lit(first_day))
+
+    # The row that stands for the time before a slice has no event time, so it comes first.
+    both = df.unionByName(before, allowMissingColumns=True)
     by = [visitor, slice_col]
+    if parts_per_day:
+        day = F.floor(F.col(slice_col) * F.lit(width) / F.lit(86_400)).alias("_day")
+        both = both.select("*", day, F.pmod(F.hash(visitor), F.lit(parts_per_day)).alias("_part"))
+        both = both.repartition("_day", "_part")
+        by = ["_day", "_part", *by]
     rows_w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_ORDER])
-    same_time_w = (
-        Window.partitionBy(*by)
-        .orderBy(F.col("event_time").asc_nulls_first())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    df = df.withColumn("_prev_in", F.lag("event_ts").over(rows_w)).withColumn(
-        "_rows_upto", F.count(F.lit(1)).over(same_time_w)
-    )
-
-    tagged = df.join(summary, by, "inner")
-    first_in_slice = F.col("_prev_in").isNull()
-    tagged = tagged.withColumn("prev_event_ts", F.coalesce(F.col("_prev_in"), F.col("_prev_last")))
-    tagged = tagged.withColumn(
-        "_alone", F.col("_prev_last").isNull() & (F.col("_rows_upto") == 1)
-    )
-    for g in gaps:
-        tagged = tagged.withColumn(
-            f"_flag_{g}", F.when(first_in_slice, F.col(f"_first_{g}")).otherwise(F.lit(0).cast("long"))
-        )
-    return tagged
+    so_far = rows_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = both.select(
+        *df.columns,
+        F.lag("event_ts").over(rows_w).alias("prev_event_ts"),
+        F.lead("event_time").over(rows_w).alias("_next_time"),
+        *[F.first(f"_num_{g}").over(so_far).alias(f"_num_{g}") for g in gaps],
+    ).where(F.col("event_time").isNotNull())
+    alone = F.col("prev_event_ts").isNull() & ~F.col("_next_time").eqNullSafe(F.col("event_time"))
+    flags = [_gap_flag(F.col("event_ts"), F.col("prev_event_ts"), g).alias(f"_flag_{g}") for g in gaps]
+    return tagged.select("*", alone.alias("_alone"), *flags)
 
 
 def session_id(visitor: Column, number: Column) -> Column:
@@ -191,6 +187,7 @@ def sessionize(
     visitor: str = "visitorid",
     since=None,
     slices: DataFrame | None = None,
+    parts_per_day: int = 0,
 ) -> DataFrame:
     """Tag every clean event with its session; one output row per input row, repeats kept.
 
@@ -202,8 +199,11 @@ def sessionize(
     per-slice summary then reads earlier rows, which is what an incremental run over a lookback
     window needs. With ``slices``, the summary of the whole history (see ``slice_summary``, same
     ``slice_seconds``), no earlier rows are read at all.
+
+    With ``parts_per_day`` each day's rows leave in that many groups, every visitor's rows together
+    and in order, so that a write by date needs no further shuffle. A group must fit one task.
     """
-    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since, slices)
+    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since, slices, parts_per_day)
     new_session, number = _mode_tags(gap_seconds, first_event)
     out = tagged.withColumn("new_session", new_session).withColumn("session_number", number)
     return assign_session_id(out, visitor).select(*SESSIONIZED_COLUMNS)

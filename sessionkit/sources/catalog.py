@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionkit.session import session_conf
+from sessionkit.sources.files import TABLE_WRITES
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
@@ -52,7 +53,7 @@ def insert_partitions(df: DataFrame, table: str, replace: str = "dynamic") -> No
     spark = df.sparkSession
     target = spark.table(table)
     ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": replace}):
+    with session_conf(spark, {**TABLE_WRITES, "spark.sql.sources.partitionOverwriteMode": replace}):
         ordered.write.insertInto(table, overwrite=True)
 
 

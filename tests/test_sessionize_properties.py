@@ -103,3 +103,25 @@ def test_restaging_touched_visitors_equals_full_restage(spark, history, delivere
     got = restage_with_deliveries(staged_base, base, late)
     want = stage_history(base.unionByName(late))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_days_leave_together_and_in_order(spark):
+    """Grouped by day, the rows keep their tags and need no shuffle before a write by date."""
+    # Made-up visits: forty visitors, one event every 20 minutes over five days.
+    clean = spark.range(360, numPartitions=4).select(
+        F.concat(F.lit("v"), (F.col("id") * 7 % 40).cast("string")).alias("visitorid"),
+        F.lit("view").alias("event"),
+        F.lit(None).cast("string").alias("itemid"),
+        F.lit(None).cast("string").alias("transactionid"),
+        F.timestamp_seconds(1_700_000_000 + F.col("id") * 1200).alias("event_time"),
+    ).withColumn("event_date", F.to_date("event_time"))
+    grouped = sessionize(clean, slice_seconds=1800, parts_per_day=1)
+    rows = grouped.withColumn("task", F.spark_partition_id()).collect()
+    placed = [(r.visitorid, r.event_date, r.task) for r in rows]
+    assert len({r[1:] for r in placed}) == len({r[1] for r in placed})
+    runs = [r for r, after in zip(placed, [None, *placed]) if r != after]
+    assert len(runs) == len(set(placed))  # a visitor's rows of a day follow one another
+    for parts in (1, 3):
+        got = sessionize(clean, slice_seconds=1800, parts_per_day=parts)
+        assert got.count() == 360
+        assert got.exceptAll(_one_window(clean, 1800, ISOLATED)).count() == 0
