@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionkit.config import CONVERSION_EVENT, UNKNOWN_PRODUCT
@@ -37,24 +37,47 @@ def ordered_funnel(events: DataFrame, window_seconds: int = FUNNEL_WINDOW_SECOND
     """Per day: visitors with a view, those who then used the cart, and those who then bought.
 
     Each step is strictly later than the one before, and all within ``window_seconds`` of the view; items
-    and sessions don't matter. For a view the first cart after it is the best one, and the first purchase
-    after that cart, so two joins to the nearest later row decide.
+    and sessions don't matter. A visitor's events are put in order day by day, so a very active visitor is
+    spread over many tasks. One row per visitor and day then tells what the other days need to know: for a
+    day's last view the first cart of a later day is the best one, and the first purchase after that cart.
     """
-    def moments(event: str) -> DataFrame:
-        return events.where(F.col("event_type") == event).select("visitor_id", "event_time").distinct()
-
-    carts = nearest(moments("addtocart"), moments(CONVERSION_EVENT), ["visitor_id"], "event_time", "bought", later=True)
-    carts = carts.select("visitor_id", "event_time", F.col("bought.event_time").alias("bought_at"))
-    views = nearest(moments("view"), carts, ["visitor_id"], "event_time", "cart", later=True)
-
-    def in_time(then: str) -> Column:
-        micros = F.unix_micros(F.col(then)) - F.unix_micros("event_time")
-        return F.coalesce(F.max(micros <= window_seconds * 1_000_000), F.lit(False))
-
-    day = F.to_date("event_time").alias("event_date")
-    visitors = views.groupBy(day, "visitor_id").agg(in_time("cart.event_time").alias("carted"), in_time("cart.bought_at").alias("bought"))
-    return visitors.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("viewers"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("bought")
+    steps = events.where(F.col("event_type").isin("view", "addtocart", CONVERSION_EVENT))
+    steps = steps.select("visitor_id", F.to_date("event_time").alias("event_date"), "event_type", F.unix_micros("event_time").alias("at"))
+    earlier = Window.partitionBy("visitor_id", "event_date").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    def when(event: str, value: str = "at") -> Column:
+        return F.when(F.col("event_type") == event, F.col(value))
+
+    steps = steps.withColumn("seen", F.max(when("view")).over(earlier))  # the last view before this moment
+    steps = steps.select(
+        "*",
+        F.max(when("addtocart", "seen")).over(earlier).alias("carted"),  # the last view with a cart after it
+        F.max(when("addtocart")).over(earlier).isNotNull().alias("has_cart"),
+    )
+    days = steps.groupBy("visitor_id", "event_date").agg(
+        F.max(when("view")).alias("last_view"),
+        F.max(when("addtocart", "seen")).alias("last_carted_view"),
+        F.min(when("addtocart")).alias("cart"),
+        F.min(when(CONVERSION_EVENT)).alias("purchase"),
+        F.min(F.when(F.col("has_cart"), when(CONVERSION_EVENT))).alias("cart_purchase"),
+        F.min(when("addtocart") - F.col("seen")).alias("to_cart"),
+        F.min(when(CONVERSION_EVENT) - F.col("carted")).alias("to_purchase"),
+    )
+    later = Window.partitionBy("visitor_id").orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("*", F.min("cart").over(later).alias("next_cart"), F.min("purchase").over(later).alias("next_purchase"))
+    bought = F.when(F.col("cart").isNotNull(), F.coalesce("cart_purchase", "next_purchase"))
+    days = days.withColumn("next_cart_purchase", F.min(bought).over(later)).where("last_view IS NOT NULL")
+
+    def in_time(*micros: Column) -> Column:
+        return F.count_if((F.least(*micros) <= window_seconds * 1_000_000) & F.col("visitor_id").isNotNull())
+
+    last = F.col("last_view")
+    return days.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        in_time(F.col("to_cart"), F.col("next_cart") - last).alias("carted"),
+        in_time(
+            F.col("to_purchase"), F.col("next_purchase") - F.col("last_carted_view"), F.col("next_cart_purchase") - last
+        ).alias("bought"),
     )
 
 

@@ -54,6 +54,29 @@ def test_funnel_needs_the_order_and_the_window(spark):
     assert wider == [(4, 3, 2)]
 
 
+def test_funnel_equals_search_without_joins(spark):
+    pick = random.Random(3)
+    # Whole hours, so that moments repeat and steps lie days apart.
+    draw = [
+        (str(pick.randrange(12)), pick.choice(["view", "addtocart", "transaction"]), START + dt.timedelta(hours=pick.randrange(400)))
+        for _ in range(150)
+    ]
+    for hours in (5, 7 * 24):
+        seen = {"viewers": set(), "carted": set(), "bought": set()}
+        for v, _, at in (r for r in draw if r[1] == "view"):
+            last = at + dt.timedelta(hours=hours)
+            carts = [t for w, e, t in draw if w == v and e == "addtocart" and at < t <= last]
+            found = [t for w, e, t in draw if w == v and e == "transaction" and carts and min(carts) < t <= last]
+            for name, reached in (("viewers", True), ("carted", carts), ("bought", found)):
+                if reached:
+                    seen[name].add((at.date(), v))
+        funnel = journeys.ordered_funnel(_events(spark, draw), hours * 3600)
+        got = {r.event_date: (r.viewers, r.carted, r.bought) for r in funnel.collect()}
+        days = {day for day, _ in seen["viewers"]}
+        assert got == {day: tuple(sum(d == day for d, _ in s) for s in seen.values()) for day in days}
+        assert "Join" not in funnel._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pairs_don_t_depend_on_blocks(spark):
     pick = random.Random(2)
     rows = [("transaction", str(pick.randrange(6)), str(pick.randrange(30))) for _ in range(200)]
