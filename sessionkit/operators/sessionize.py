@@ -107,9 +107,8 @@ def _tag_columns(
     if slices is not None and width != slice_seconds:
         raise ValueError(f"stored slices of {slice_seconds} s are wider than the gap")
     slice_col = "_slice"
-    df = df.withColumn("event_ts", whole_seconds(F.col("event_time"))).withColumn(
-        slice_col, F.floor(F.col("event_ts") / F.lit(width)).cast("long")
-    )
+    df = df.drop("event_ts")
+    slice_of_row = F.floor(whole_seconds(F.col("event_time")) / F.lit(width)).cast("long")
 
     # Slice summary: first and last second, then carried across the visitor's slices in order.
     summary = slice_summary(df, width, visitor) if slices is None else slices
@@ -123,27 +122,35 @@ def _tag_columns(
 
     # A row's tags depend only on its own slice and what came before that, so with ``since`` only
     # slices reaching that date are tagged.
-    df = df.where(F.col(visitor).isNotNull() & F.col(slice_col).isNotNull())
+    df = df.where(F.col(visitor).isNotNull() & F.col("event_time").isNotNull())
     if since is not None:
         first_slice = _since_seconds(since) // width
-        df = df.where(F.col(slice_col) >= F.lit(first_slice))
+        df = df.where(slice_of_row >= F.lit(first_slice))
         before = before.where(F.col(slice_col) >= F.lit(first_slice))
         if "event_date" in df.columns:  # the partition column: older date folders are then not read
             first_day = dt.datetime.fromtimestamp(first_slice * width, dt.timezone.utc).date()
             df = df.where(F.col("event_date") >= F.lit(first_day))
 
-    # The row that stands for the time before a slice has no event time, so it comes first.
+    # The row that stands for the time before a slice has no event time, so it comes first. What follows
+    # from an event's time is computed after the shuffle, so that it needn't be moved.
     both = df.unionByName(before, allowMissingColumns=True)
-    by = [visitor, slice_col]
+    slice_of_row = F.coalesce(F.col(slice_col), slice_of_row)
+    keys = {visitor: F.col(visitor), slice_col: slice_of_row}
     if parts_per_day:
-        day = F.floor(F.col(slice_col) * F.lit(width) / F.lit(86_400)).alias("_day")
-        both = both.select("*", day, F.pmod(F.hash(visitor), F.lit(parts_per_day)).alias("_part"))
-        both = both.repartition("_day", "_part")
-        by = ["_day", "_part", *by]
+        day = F.floor(slice_of_row * F.lit(width) / F.lit(86_400))
+        keys = {"_day": day, "_part": F.pmod(F.hash(visitor), F.lit(parts_per_day)), **keys}
+    dealt_by = list(keys.values())[:2]
+    seconds = F.coalesce(F.col("event_ts"), whole_seconds(F.col("event_time"))).alias("event_ts")
+    numbers = [f"_num_{g}" for g in gaps]
+    by = list(keys)
+    both = both.repartition(*dealt_by).select(
+        *[c for c in df.columns if c != visitor], seconds, *numbers, *[key.alias(name) for name, key in keys.items()]
+    )
     rows_w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_ORDER])
     so_far = rows_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = both.select(
         *df.columns,
+        "event_ts",
         F.lag("event_ts").over(rows_w).alias("prev_event_ts"),
         F.lead("event_time").over(rows_w).alias("_next_time"),
         *[F.first(f"_num_{g}").over(so_far).alias(f"_num_{g}") for g in gaps],

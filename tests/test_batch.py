@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pyarrow.parquet as pq
 from edge_rows import edge_raw
 from oracle import rows_of, same_multiset
 
@@ -50,6 +51,14 @@ def test_rerun_after_stop_equals_one_run(spark, scratch):
         assert ok, f"{name}: {why}"
 
 
+def test_tables_store_times_in_eight_bytes(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh", catalog=False)
+    batch.build_marts(spark, edge_raw(spark), wh, AS_OF)
+    for path, column in ((wh.clean, "event_time"), (wh.fct_events, "event_time"), (wh.fct_sessions, "session_start_time")):
+        schema = pq.ParquetFile(glob.glob(f"{path}/*/*.parquet")[0]).schema
+        assert schema.column(schema.names.index(column)).physical_type == "INT64"
+
+
 def test_incremental_run_rewrites_only_the_window(spark, scratch):
     raw = edge_raw(spark)
     wh = Warehouse(f"{scratch}/wh", catalog=False)
