@@ -255,3 +255,60 @@ def session_ids_by_gap(
                 )
             )
     return tagged.select(F.inline(F.array(*variants)))
+
+
+def session_counts_by_gap(
+    clean: DataFrame, gaps: Sequence[int], slice_seconds: int = DEFAULT_SLICE_SECONDS, visitor: str = "visitorid"
+) -> DataFrame:
+    """(gap_seconds, mode, sessions, one_event_sessions) for every gap and rule, without any event too.
+
+    A slice's events share their session but for a visitor's first event, so slices with their number of
+    rows are counted instead of events. A session id moves once with its rows under all gaps and rules;
+    ids are compared as text, since two visitors may share one.
+    """
+    gaps = list(dict.fromkeys(int(g) for g in gaps))
+    width = max(1, min([int(slice_seconds), *gaps]))
+    slice_of_row = F.floor(whole_seconds(F.col("event_time")) / F.lit(width)).cast("long")
+    rows = clean.where(F.col(visitor).isNotNull() & F.col("event_time").isNotNull()).select(visitor, "event_time")
+    rows = rows.repartition(F.col(visitor), slice_of_row).select("*", slice_of_row.alias("_slice"))
+    moments = rows.groupBy(visitor, "_slice", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    slices = moments.groupBy(visitor, "_slice").agg(
+        whole_seconds(F.min("event_time")).alias("first_ts"),
+        whole_seconds(F.max("event_time")).alias("last_ts"),
+        F.min_by("n", "event_time").alias("at_first"),
+        F.sum("n").alias("n"),
+    )
+    by_slice = Window.partitionBy(visitor).orderBy("_slice")
+    upto = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = slices.withColumn("before", F.lag("last_ts").over(by_slice))
+    starts = [F.coalesce(_gap_flag(F.col("first_ts"), F.col("before"), g), F.lit(0)).alias(f"start_{g}") for g in gaps]
+    alone = (F.col("before").isNull() & (F.col("at_first") == 1)).cast("long").alias("alone")
+    slices = slices.select(visitor, "_slice", "n", alone, *starts)
+    numbers = [F.sum(f"start_{g}").over(upto).alias(f"number_{g}") for g in gaps]
+    slices = slices.select(visitor, "n", "alone", *numbers)
+
+    # Rows of each session number; a first event that is a session of its own has none, whatever the gap.
+    def part(number: Column, gap: int, merged: Column, isolated: Column) -> Column:
+        return F.struct(number.alias("number"), F.lit(gap).alias("gap"), merged.alias(MERGED), isolated.alias(ISOLATED))
+
+    parts = [part(F.col(f"number_{g}"), g, F.col("n"), F.col("n") - F.col("alone")) for g in gaps]
+    parts.append(part(F.lit(None).cast("long"), -1, F.lit(0).cast("long"), F.col("alone")))
+    sessions = slices.select(visitor, F.inline(F.array(*parts))).where(F.col(MERGED) + F.col(ISOLATED) > 0)
+    variants = [(g, m) for g in gaps for m in MODES]
+    rows_of = [F.sum(F.when(F.col("gap").isin(g, -1), F.col(m)).otherwise(0)).alias(f"{m}_{g}") for g, m in variants]
+    sessions = sessions.groupBy(visitor, "number").agg(*rows_of)
+    same_id = sessions.groupBy(session_id(F.col(visitor), F.col("number")).alias("session_id"))
+    counted = same_id.agg(*[F.sum(f"{m}_{g}").alias(f"{m}_{g}") for g, m in variants]).agg(
+        *[F.count_if(F.col(f"{m}_{g}") > 0).alias(f"sessions_{m}_{g}") for g, m in variants],
+        *[F.count_if(F.col(f"{m}_{g}") == 1).alias(f"single_{m}_{g}") for g, m in variants],
+    )
+    result = [
+        F.struct(
+            F.lit(g).cast("long").alias("gap_seconds"),
+            F.lit(m).alias("mode"),
+            F.col(f"sessions_{m}_{g}").alias("sessions"),
+            F.col(f"single_{m}_{g}").alias("one_event_sessions"),
+        )
+        for g, m in variants
+    ]
+    return counted.select(F.inline(F.array(*result)))

@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sessionkit.operators.sessionize import ISOLATED, MERGED, SESSIONIZED_COLUMNS, sessionize
+from sessionkit.operators.sessionize import (
+    ISOLATED,
+    MERGED,
+    SESSIONIZED_COLUMNS,
+    session_counts_by_gap,
+    session_ids_by_gap,
+    sessionize,
+)
 
 # Made-up events: a few visitors (one very active), seconds chosen to hit ties, exact gaps and
 # slice edges, and a small set of event names.
@@ -125,3 +132,23 @@ def test_days_leave_together_and_in_order(spark):
         got = sessionize(clean, slice_seconds=1800, parts_per_day=parts)
         assert got.count() == 360
         assert got.exceptAll(_one_window(clean, 1800, ISOLATED)).count() == 0
+
+
+def test_counts_by_gap_equal_those_of_tagged_events(spark):
+    # Visitor b_0's first event shares its session id with the first later session of visitor b.
+    seconds = {"b": [0, 0, 400, 5000, 90_000], "b_0": [7, 9000], "c": [3, 3, 3], "d": [299, 300, 600, 901]}
+    rows = [(v, s) for v, times in seconds.items() for s in times]
+    clean = spark.createDataFrame(rows, "visitorid string, s bigint").select(
+        "visitorid", F.lit("view").alias("event"), F.lit(None).cast("string").alias("itemid"),
+        F.lit(None).cast("string").alias("transactionid"), F.timestamp_seconds("s").alias("event_time"),
+    )
+    gaps = (300, 1800, 86_400)
+    ids = session_ids_by_gap(clean, gaps).groupBy("gap_seconds", "mode", "session_id").count().collect()
+    want = {}
+    for r in ids:
+        sessions, single = want.get((r.gap_seconds, r.mode), (0, 0))
+        want[r.gap_seconds, r.mode] = (sessions + 1, single + (r["count"] == 1))
+    got = {(r.gap_seconds, r.mode): (r.sessions, r.one_event_sessions) for r in session_counts_by_gap(clean, gaps).collect()}
+    assert got == want and len(got) == 6
+    empty = session_counts_by_gap(clean.limit(0), gaps).collect()
+    assert len(empty) == 6 and {(r.sessions, r.one_event_sessions) for r in empty} == {(0, 0)}
