@@ -41,6 +41,15 @@ def stored_tables(spark: SparkSession, wh: Warehouse) -> list[StoredTable]:
     ]
 
 
+def distinct_ids(erased: DataFrame, visitor: str = "visitorid") -> DataFrame:
+    """Each erased id once, for joins with tables of any size.
+
+    The ids may be too many to broadcast. Each task then keeps its part of them in memory, so that a
+    table's rows needn't be sorted to find them.
+    """
+    return erased.select(F.col("visitorid").alias(visitor)).distinct().hint("shuffle_hash")
+
+
 def erase_from(spark: SparkSession, table: StoredTable, erased: DataFrame, beside: str) -> tuple[int, int]:
     """Remove the rows of ``erased`` (visitorid) from one table; (rows removed, rows left).
 
@@ -50,7 +59,7 @@ def erase_from(spark: SparkSession, table: StoredTable, erased: DataFrame, besid
     """
     part = F.col(table.part) if table.part else F.lit(None).cast("date")
     if not path_exists(spark, f"{beside}/rows/_SUCCESS"):
-        gone = erased.select(F.col("visitorid").alias(table.visitor)).distinct()
+        gone = distinct_ids(erased, table.visitor)
         hit = table.rows.join(gone, table.visitor, "left_semi").groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
         hit.coalesce(1).write.mode("overwrite").parquet(f"{beside}/dates")  # a row per affected date
         days = [r.part for r in spark.read.schema("part date, n bigint").parquet(f"{beside}/dates").collect()]
@@ -89,5 +98,5 @@ def without_erased(raw: DataFrame, wh: Warehouse) -> DataFrame:
     spark = raw.sparkSession
     if not path_exists(spark, wh.erased):
         return raw
-    erased = spark.read.schema("visitorid string").parquet(wh.erased).distinct()
-    return raw.join(erased, "visitorid", "left_anti").select(*raw.columns)
+    erased = spark.read.schema("visitorid string").parquet(wh.erased)
+    return raw.join(distinct_ids(erased), "visitorid", "left_anti").select(*raw.columns)

@@ -14,6 +14,7 @@ from sessionkit.operators.cleaning import clean_events
 from sessionkit.operators.sessionize import sessionize
 from sessionkit.plans import batch, deliveries, erasure, interaction_table
 from sessionkit.plans.warehouse import Warehouse
+from sessionkit.session import session_conf
 from pyspark.sql import functions as F
 
 AS_OF = dt.datetime(2024, 2, 2)
@@ -100,6 +101,15 @@ def test_stopped_delivery_is_taken_up_again(spark, scratch, monkeypatch, stop_at
         same(left[name], right[name])
 
 
+def test_erased_ids_are_found_without_sorting(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh", catalog=False)
+    spark.createDataFrame([("1",)], "visitorid string").write.parquet(wh.erased)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as with very many ids
+        left = erasure.without_erased(edge_raw(spark), wh)
+        assert left.where("visitorid = '1'").isEmpty() and not left.isEmpty()
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_erased_visitors_leave_no_trace(spark, scratch):
     wh, other = (Warehouse(f"{scratch}/{name}", catalog=False) for name in ("wh", "other"))
     rows = [*EDGE_ROWS, ("1706742000000", "1_0", "view", "10", None), ("1706580000000", "5", "view", "10", None), ("x", " 5", "view", "1", None)]
