@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 from sessionkit.config import LOOKBACK_DAYS
 from sessionkit.functions.columns import utc_date
+from sessionkit.operators.sessionize import session_id
 
 # Typed schema of the sessionized staging table, in table order.
 STAGING_SCHEMA = StructType(
@@ -131,8 +132,20 @@ def fct_sessions(staged: DataFrame) -> DataFrame:
     Start and end are the least and greatest event time; the count includes repeated rows. Rows are
     first reduced to one for each session and event type, with plain hash aggregates that combine
     before the shuffle. Only those few rows are compared as (time, type) pairs, which takes a sort.
+    A session is known by its visitor and number, of which its id is made (``name_sessions``).
     """
-    by_type = staged.groupBy("session_id", "visitor_id", "event_type").agg(
+    return name_sessions(numbered_sessions(staged))
+
+
+def name_sessions(numbered: DataFrame) -> DataFrame:
+    """Session fact rows from ``numbered_sessions``; ids repeat the visitor's, so they are added after the shuffles."""
+    id = session_id(F.col("visitor_id"), F.col("session_number")).alias("session_id")
+    return numbered.select(id, *[c for c in FCT_SESSIONS_SCHEMA.fieldNames() if c != "session_id"])
+
+
+def numbered_sessions(staged: DataFrame) -> DataFrame:
+    """The session fact with ``session_number`` in place of the id."""
+    by_type = staged.groupBy("visitor_id", "session_number", "event_type").agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("events"),
@@ -140,11 +153,11 @@ def fct_sessions(staged: DataFrame) -> DataFrame:
     first = F.min(F.struct("first_time", "event_type"))
     last = F.max(F.struct("last_time", "event_type"))
     return (
-        by_type.groupBy("session_id", "visitor_id")
+        by_type.groupBy("visitor_id", "session_number")
         .agg(first.alias("first"), last.alias("last"), F.sum("events").alias("event_count"))
         .select(
-            "session_id",
             "visitor_id",
+            "session_number",
             F.col("first.first_time").alias("session_start_time"),
             F.col("last.last_time").alias("session_end_time"),
             "event_count",

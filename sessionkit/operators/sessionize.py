@@ -79,8 +79,11 @@ def slice_summary(clean: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS,
 
 
 def merge_slices(summaries: DataFrame, visitor: str = "visitorid") -> DataFrame:
-    """One row per visitor and slice from the summaries of several sets of rows."""
-    return summaries.groupBy(visitor, "_slice").agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
+    """One row per visitor and slice from the summaries of several sets of rows.
+
+    A visitor's slices meet in one task, where they are then put in order without another shuffle.
+    """
+    return summaries.repartition(visitor).groupBy(visitor, "_slice").agg(F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"))
 
 
 def _tag_columns(
@@ -91,6 +94,7 @@ def _tag_columns(
     since=None,
     slices: DataFrame | None = None,
     parts_per_day: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per-row ingredients of the session tags for each gap (suffix ``_<gap>``).
 
@@ -143,7 +147,7 @@ def _tag_columns(
     seconds = F.coalesce(F.col("event_ts"), whole_seconds(F.col("event_time"))).alias("event_ts")
     numbers = [f"_num_{g}" for g in gaps]
     by = list(keys)
-    both = both.repartition(*dealt_by).select(
+    both = (both.repartition(tasks, *dealt_by) if tasks else both.repartition(*dealt_by)).select(
         *[c for c in df.columns if c != visitor], seconds, *numbers, *[key.alias(name) for name, key in keys.items()]
     )
     rows_w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_ORDER])
@@ -195,6 +199,7 @@ def sessionize(
     since=None,
     slices: DataFrame | None = None,
     parts_per_day: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Tag every clean event with its session; one output row per input row, repeats kept.
 
@@ -209,8 +214,9 @@ def sessionize(
 
     With ``parts_per_day`` each day's rows leave in that many groups, every visitor's rows together
     and in order, so that a write by date needs no further shuffle. A group must fit one task.
+    ``tasks`` is the number of tasks that sort the events, by default the session's for any shuffle.
     """
-    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since, slices, parts_per_day)
+    tagged = _tag_columns(clean, [gap_seconds], visitor, slice_seconds, since, slices, parts_per_day, tasks)
     new_session, number = _mode_tags(gap_seconds, first_event)
     out = tagged.withColumn("new_session", new_session).withColumn("session_number", number)
     return assign_session_id(out, visitor).select(*SESSIONIZED_COLUMNS)

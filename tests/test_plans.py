@@ -31,12 +31,12 @@ def test_sessionize_stays_in_the_jvm_and_shuffles_rows_once(spark, scratch):
                 if "Exchange hashpartitioning(visitorid" in line and "_slice" in line]
     by_visitor = [line for line in plan.splitlines()
                   if "Exchange hashpartitioning(visitorid" in line and "_slice" not in line]
-    # Rows cross the network once, on (visitor, slice). The other two exchanges on those keys
-    # carry the per-slice summary (after its map-side partial aggregate, and back to the rows for
-    # the join); the only exchange on the visitor alone carries the summary too.
-    assert len(by_slice) == 3
+    # Rows cross the network once, on (visitor, slice), stacked with the per-slice summary, so that no
+    # join sorts them. The other exchange on those keys carries the summary after its map-side partial
+    # aggregate; the only exchange on the visitor alone carries the summary too.
+    assert len(by_slice) == 2
     assert len(by_visitor) == 1
-    assert "SortMergeJoin" in plan
+    assert "SortMergeJoin" not in plan
     assert plan.count("Scan parquet") == 2
 
 
