@@ -56,6 +56,13 @@ def test_deliveries_are_joined_without_sorting_the_history(spark, plain_plans, l
     assert ok, why
 
 
+def test_moved_sessions_are_found_by_visitor_and_time(spark, plain_plans):
+    clean, late = clean_events(edge_raw(spark)), clean_events(edge_raw(spark, LATE))
+    moved = history.late_event_session_changes(sessionize(clean), sessionize(clean.unionByName(late)), tasks=3)
+    assert [tuple(r) for r in moved.collect()] == [("1", "1_1", "1_0", 1)]
+    assert "hashpartitioning(visitorid" in plain_plans(moved) and "itemid" not in plain_plans(moved).split("Union")[0]
+
+
 def test_stored_slices_are_merged_and_ordered_by_one_shuffle(spark, plain_plans):
     slices = slice_summary(clean_events(edge_raw(spark))).localCheckpoint()
     assert plain_plans(merge_slices(slices.unionByName(slices))).count("Exchange") == 1
