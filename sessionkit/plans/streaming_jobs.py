@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sessionkit.config import LOOKBACK_DAYS
+from sessionkit.config import HISTORY_SLICE_SECONDS, LOOKBACK_DAYS
 from sessionkit.operators import history
 from sessionkit.operators.kpis import label_funnel
 from sessionkit.operators.marts import STAGING_SCHEMA, stage_events
@@ -147,8 +147,8 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str, folder: str
     staged_history = stage_events(wh.read_staging(spark))
     slices_path = f"{root}/slices"
     if not path_exists(spark, f"{slices_path}/_SUCCESS"):  # written last: the history is in place after it
-        batch.refresh_fct_events(spark, staged_history, target, as_of=None)
-        batch.store_slices(spark, clean_history, slices_path)
+        batch.refresh_fct_events(spark, staged_history, target, as_of=None, in_order=True)
+        batch.store_slices(spark, clean_history, slices_path, HISTORY_SLICE_SECONDS)
     slices = batch.read_slices(spark, slices_path)
     delivered_path = f"{root}/delivered"
     manifest = jobs.manifest(spark, data_dir)
@@ -161,7 +161,9 @@ def stream_drops_into_fct_events(spark: SparkSession, data_dir: str, folder: str
         rows = delivered.where(F.col("drop_seq") <= drop_seq).select(*CLEAN_SCHEMA.fieldNames())
         as_of = manifest.where(F.col("drop_seq") == drop_seq).first()["delivered_at"].date()
         since = as_of - dt.timedelta(days=LOOKBACK_DAYS)
-        staged = batch.restage_with_deliveries(staged_history, clean_history, rows, since=since, slices=slices)
+        staged = batch.restage_with_deliveries(
+            staged_history, clean_history, rows, slice_seconds=HISTORY_SLICE_SECONDS, since=since, slices=slices
+        )
         batch.refresh_fct_events(spark, staged, target, as_of=as_of, complete=False)
 
     drops = drops_stream(spark, f"{data_dir.rstrip('/')}/event_drops.parquet")
