@@ -68,26 +68,32 @@ def session_duration_percentiles(sessions: DataFrame) -> DataFrame:
     return found.select("session_date", "sessions", *[(F.col("found")[i] / 1000).alias(n) for i, n in enumerate(PERCENTILES)])
 
 
-def session_counts_by_any_mix(sessions: DataFrame) -> DataFrame:
+def session_counts_by_any_mix(sessions: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct sessions and visitors for every mix of start day, first event and signup month.
 
-    A feature that is NULL stands for all its values. Sessions are reduced to one row per mix and id
-    before they are counted, so no group's ids meet in one task.
+    A feature that is NULL stands for all its values. Each id's mixes are put together where its sessions
+    meet, once each, and then only counted: no group's ids meet in one task, and no id moves once per mix.
+    With ``tasks`` the ids are dealt over that many.
     """
     features = ["session_date", "first_event", "signup_month"]
+    if tasks:
+        sessions = sessions.repartition(tasks, "visitor_id")
     rows = attach_cohort(sessions).withColumnRenamed("session_start_date", "session_date")
     counts = []
     for id, name in (("session_id", "sessions"), ("visitor_id", "visitors")):
-        once = rows.select(*features, id).distinct()
-        mixes = once.select(F.explode(_mixes(features)).alias("mix"), id).distinct()
-        counts.append(mixes.groupBy("mix").agg(F.count(F.lit(1)).alias(name)))
+        once = rows.select(*features, id)
+        if tasks and id == "session_id":
+            once = once.repartition(tasks, id)
+        found = once.groupBy(id).agg(F.collect_set(F.struct(*features)).alias("found"))
+        mixes = F.array_distinct(F.flatten(F.transform("found", lambda row: _mixes(row, features))))
+        counts.append(found.select(F.explode(mixes).alias("mix")).groupBy("mix").agg(F.count(F.lit(1)).alias(name)))
     return counts[0].join(counts[1], "mix").select("mix.*", "sessions", "visitors")
 
 
-def _mixes(features: list[str]) -> Column:
+def _mixes(row: Column, features: list[str]) -> Column:
     """An array of the row's features with every subset of them set to NULL."""
     subsets = []
     for kept in range(1 << len(features)):
-        shown = [F.when(F.lit(bool(kept >> i & 1)), F.col(f)).alias(f) for i, f in enumerate(features)]
+        shown = [F.when(F.lit(bool(kept >> i & 1)), row[f]).alias(f) for i, f in enumerate(features)]
         subsets.append(F.struct(*shown))
     return F.array(*subsets)

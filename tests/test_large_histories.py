@@ -66,3 +66,12 @@ def test_moved_sessions_are_found_by_visitor_and_time(spark, plain_plans):
 def test_stored_slices_are_merged_and_ordered_by_one_shuffle(spark, plain_plans):
     slices = slice_summary(clean_events(edge_raw(spark))).localCheckpoint()
     assert plain_plans(merge_slices(slices.unionByName(slices))).count("Exchange") == 1
+
+
+def test_ids_are_not_shuffled_once_per_mix(spark, plain_plans):
+    sessions = fct_sessions(stage_events(sessionize(clean_events(edge_raw(spark)))))
+    counts = session_counts_by_any_mix(sessions, tasks=3)
+    by_mix = [line for line in plain_plans(counts).splitlines() if "Exchange hashpartitioning(mix" in line]
+    assert not any("session_id" in line or "visitor_id" in line for line in by_mix)
+    everything = counts.where("session_date IS NULL AND first_event IS NULL AND signup_month IS NULL").first()
+    assert (everything.sessions, everything.visitors) == (9, 5)
