@@ -68,6 +68,13 @@ def test_stored_slices_are_merged_and_ordered_by_one_shuffle(spark, plain_plans)
     assert plain_plans(merge_slices(slices.unionByName(slices))).count("Exchange") == 1
 
 
+def test_interactions_are_merged_by_one_shuffle_on_the_date(spark, plain_plans):
+    ddl = "visitorid string, event string, itemid string, transactionid string, event_time timestamp, event_date date"
+    received = spark.createDataFrame([], f"{ddl}, copies bigint, delivery bigint")
+    exchanges = [line for line in plain_plans(merge_copies(received, parts_per_day=3)).splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(event_date" in exchanges[0]
+
+
 def test_ids_are_not_shuffled_once_per_mix(spark, plain_plans):
     sessions = fct_sessions(stage_events(sessionize(clean_events(edge_raw(spark)))))
     counts = session_counts_by_any_mix(sessions, tasks=3)
